@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakesteward import policy
 from lakesteward.functions import as_of_literal
+from lakesteward.operators.numbering import skew_safe_row_number
 
 KEYS = ("Hash", "Year")
 ORDER = ("processed_at", "load_seq")
@@ -36,10 +37,12 @@ def rank_revisions(df: DataFrame, keys: Sequence[str] = KEYS, order_by: Sequence
                    columns: Sequence[str] = (VALUE,)) -> DataFrame:
     """Every row with ``rn``: 1 for the newest revision of its key, counting up.
 
-    Null keys form groups of their own (nulls equal to nulls), as in SQL's PARTITION BY.
+    Null keys form groups of their own (nulls equal to nulls), as in SQL's PARTITION BY. The
+    numbering is range-partitioned on key and order, so a key holding a large share of the
+    rows is numbered by several tasks (see :mod:`lakesteward.operators.numbering`).
     """
     cols = [*keys, *columns, *[c for c in order_by if c not in columns]]
-    return df.select(*cols).withColumn("rn", F.row_number().over(_newest_first(keys, order_by)))
+    return skew_safe_row_number(df.select(*cols), keys, [(c, True) for c in order_by])
 
 
 def newest_two(df: DataFrame, keys: Sequence[str] = KEYS, order_by: Sequence[str] = ORDER,

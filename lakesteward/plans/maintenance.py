@@ -148,15 +148,18 @@ def approx_emission_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_type1(spark: SparkSession, warehouse_root: str, as_of: datetime = AS_OF,
-                name: str = "env_metrics") -> int:
+                name: str = "env_metrics", run_dir: str | None = None) -> int:
     """Rewrite the metric table with its revised values (one write); returns the keys applied.
 
-    The changes are detected on the version being replaced, which stays readable while the new
-    one is written.
+    The changes are detected once and written to the run folder, so the count and the rewrite
+    read the same small table instead of detecting twice. The version being replaced stays
+    readable while the new one is written.
     """
     path = wh.table_path(warehouse_root, name)
+    changes_path = f"{run_dir or fresh_run_dir(spark, 'type1')}/changes"
     current = tables.read_table(spark, path)
-    changes = revisions.detect_revisions(current)
+    tables.replace_table(revisions.detect_revisions(current), changes_path)
+    changes = tables.read_table(spark, changes_path)
     applied = changes.count()
     if applied:
         tables.replace_table(revisions.scd1_apply(current, changes, as_of), path)
