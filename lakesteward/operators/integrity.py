@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward import policy
@@ -152,3 +152,41 @@ def inventory_by_company(objects: DataFrame, suffix: str = policy.REPORT_SUFFIX)
         F.count(F.lit(1)).alias("objects"),
         F.sum(F.coalesce(F.col("size"), F.lit(0))).cast("long").alias("bytes"),
         F.count_distinct(sha256_hex("content")).alias("distinct_contents"))
+
+
+def normalized_text(col: str) -> Column:
+    """Lower case without surrounding blanks: the form two spellings of one name share."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def collection_name_variants(ledger: DataFrame) -> DataFrame:
+    """Collections stored under more than one spelling (case or surrounding blanks).
+
+    collection (the normalised name), spellings (the stored forms, sorted), variants (their
+    number) and rows (ledger rows under any of them). Rows are reduced to one per spelling first,
+    so a collection gathers only its distinct spellings.
+    """
+    spellings = ledger.where(F.col("collection_name").isNotNull()) \
+        .groupBy("collection_name").agg(F.count(F.lit(1)).alias("_rows"))
+    grouped = spellings.groupBy(normalized_text("collection_name").alias("collection")).agg(
+        F.array_sort(F.collect_list("collection_name")).alias("spellings"),
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("_rows").cast("long").alias("rows"))
+    return grouped.where(F.col("variants") > 1)
+
+
+def repairable_metric_hashes(tables: Mapping[str, DataFrame], known: DataFrame,
+                             key: str = "Hash") -> DataFrame:
+    """Metric rows whose hash matches no known report as stored but does once trimmed and
+    lower-cased: table_name, Hash (as stored), repaired_hash, rows."""
+    k = known.select(F.col("file_hash").alias("_known")).distinct()
+    parts = []
+    for name, df in tables.items():
+        per_hash = df.where(F.col(key).isNotNull()).groupBy(key) \
+            .agg(F.count(F.lit(1)).alias("rows"))
+        unknown = per_hash.join(k, F.col(key) == F.col("_known"), "left_anti")
+        fixed = unknown.withColumn("repaired_hash", normalized_text(key)) \
+            .join(k, F.col("repaired_hash") == F.col("_known"), "left_semi")
+        parts.append(fixed.select(F.lit(name).alias("table_name"), F.col(key).alias("Hash"),
+                                  "repaired_hash", "rows"))
+    return union_all(parts)

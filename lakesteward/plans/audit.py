@@ -58,3 +58,15 @@ def report_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def ingestion_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows and distinct hashes per UTC day and company ledger."""
     return integrity.ingestion_daily_counts(wh.ledger(spark, folder))
+
+
+def collection_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger collections stored under several spellings."""
+    return integrity.collection_name_variants(wh.ledger(spark, folder))
+
+
+def repairable_metric_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric rows whose hash becomes a known report hash once trimmed and lower-cased."""
+    known = integrity.content_hashes(wh.lake_manifest(spark, folder)) \
+        .unionByName(ingest.known_hashes(wh.ledger(spark, folder)))
+    return integrity.repairable_metric_hashes(wh.metric_tables(spark, folder), known)

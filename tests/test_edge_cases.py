@@ -289,3 +289,23 @@ def test_latest_values_keep_null_and_sentinel_newest_rows(spark):
 def test_policy_defaults_are_the_configured_lifecycle(spark):
     assert policy.RETENTION_DAYS == {"incoming": 7, "processed/pdfs": 365,
                                      "processed/excel": 180, "snapshots": 30}
+
+
+def test_collection_spellings_are_grouped_by_normalised_name(spark):
+    from lakesteward.operators.integrity import collection_name_variants
+    ledger = spark.createDataFrame([("c", n, "f.pdf", "h", AS_OF) for n in
+                                    ["annual", "annual ", "Annual", "annual", "other"]], LEDGER)
+    rows = collection_name_variants(ledger).collect()
+    assert [(r.collection, r.spellings, r.variants, r.rows) for r in rows] == \
+        [("annual", ["Annual", "annual", "annual "], 3, 4)]
+
+
+def test_hash_variants_are_repaired_only_when_the_fixed_form_is_known(spark):
+    from lakesteward.operators.integrity import repairable_metric_hashes
+    good = "ab" * 32
+    metrics = spark.createDataFrame([(good,), (good.upper(),), (good + " ",), (good.upper(),),
+                                     ("CD" * 32,), (None,)], "Hash string")
+    known = spark.createDataFrame([(good,)], "file_hash string")
+    got = {r.Hash: (r.repaired_hash, r.rows)
+           for r in repairable_metric_hashes({"t": metrics}, known).collect()}
+    assert got == {good.upper(): (good, 2), good + " ": (good, 1)}

@@ -39,6 +39,8 @@ QUERIES = {
     "ingestion_daily_counts": audit.ingestion_daily_counts,
     "lake_growth_by_day": governance.lake_growth_by_day,
     "inventory_by_company": governance.inventory_by_company,
+    "collection_name_variants": audit.collection_name_variants,
+    "repairable_metric_hashes": audit.repairable_metric_hashes,
     "check_freshness": maintenance.check_freshness,
     "check_not_null": maintenance.check_not_null,
     "check_not_null_all": maintenance.check_not_null_all,
