@@ -106,14 +106,13 @@ def snapshot_tables(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
 def _take_snapshots(spark: SparkSession, frames: Mapping[str, DataFrame], as_of: datetime,
                     root: str) -> DataFrame:
     day = f"{to_utc(as_of):%Y%m%d}"
-    rows = []
-    for name, df in frames.items():
-        snap = f"{name}_snap_{day}"
-        try:
-            tables.replace_table(df, f"{root}/{snap}")
-            rows.append((name, snap, "created"))
-        except Exception:
-            rows.append((name, snap, "error"))
+
+    def copy(name: str) -> bool:
+        return tables.replace_table(frames[name], f"{root}/{name}_snap_{day}")
+
+    done = wh.per_table(copy, frames)
+    rows = [(name, f"{name}_snap_{day}",
+             "error" if isinstance(done[name], BaseException) else "created") for name in frames]
     return spark.createDataFrame(rows, "table_name string, snapshot string, status string")
 
 
@@ -232,22 +231,22 @@ def dedup_warehouse(spark: SparkSession, warehouse_root: str,
                     names: Sequence[str] = policy.METRIC_TABLES) -> DataFrame:
     """Rewrite each table that has duplicates without its whole-row copies.
 
-    Returns table_name, rows_before, rows_after (read back) and rewritten. A table that fails
-    keeps its current version and does not stop the others.
+    Returns table_name, rows_before, rows_after (read back) and rewritten. Tables are handled
+    as concurrent jobs; a table that fails keeps its current version and does not stop the
+    others.
     """
-    rows = []
-    for name in names:
+    def one(name: str) -> tuple[int, int, bool]:
         path = wh.table_path(warehouse_root, name)
-        try:
-            df = tables.read_table(spark, path)
-            counts = quality.duplicate_counts(df).first()
-            rewrite = counts["rows"] - counts["keys"] > 0
-            if rewrite:
-                tables.replace_table(quality.dedup_rows(df), path)
-            after = tables.read_table(spark, path).count()
-            rows.append((name, int(counts["rows"]), int(after), bool(rewrite)))
-        except Exception:
-            rows.append((name, None, None, False))
+        df = tables.read_table(spark, path)
+        counts = quality.duplicate_counts(df).first()
+        rewrite = counts["rows"] - counts["keys"] > 0
+        if rewrite:
+            tables.replace_table(quality.dedup_rows(df), path)
+        return int(counts["rows"]), tables.read_table(spark, path).count(), bool(rewrite)
+
+    done = wh.per_table(one, names)
+    rows = [(n, None, None, False) if isinstance(done[n], BaseException) else (n, *done[n])
+            for n in names]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, "
                                        "rows_after bigint, rewritten boolean")
 
@@ -280,10 +279,17 @@ def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime =
     try:
         report = duplicate_report(spark, warehouse_root, names).collect()
         totals["dups"] = sum(r["duplicates_found"] or 0 for r in report)
-        for r in report:
-            if r["status"] == "ok" and r["duplicates_found"] > 0:
-                path = wh.table_path(warehouse_root, r["table_name"])
-                tables.replace_table(quality.dedup_rows(tables.read_table(spark, path)), path)
+        with_copies = [r["table_name"] for r in report
+                       if r["status"] == "ok" and r["duplicates_found"] > 0]
+
+        def dedup(name: str) -> bool:
+            path = wh.table_path(warehouse_root, name)
+            return tables.replace_table(quality.dedup_rows(tables.read_table(spark, path)), path)
+
+        failed = [n for n, r in wh.per_table(dedup, with_copies).items()
+                  if isinstance(r, BaseException)]
+        if failed:
+            raise RuntimeError(f"deduplication failed for {', '.join(failed)}")
         frames = {n: wh.load(spark, warehouse_root, n) for n in names}
         snaps = _take_snapshots(spark, frames, as_of,
                                 snapshot_root or f"{warehouse_root.rstrip('/')}/snapshots")

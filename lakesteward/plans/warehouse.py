@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,8 @@ from lakesteward import policy
 from lakesteward.schemas import LEDGER
 from lakesteward.sources import tables
 
+T = TypeVar("T")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -47,3 +51,24 @@ def storage_stats(path: str) -> tuple[int, object, str]:
     size = sum(f.size or 0 for f in files)
     modified = max((f.mtime for f in files if f.mtime is not None), default=None)
     return size, modified, ""
+
+
+def per_table(work: Callable[[str], T], names: Iterable[str], workers: int = 8
+              ) -> dict[str, T | BaseException]:
+    """Run ``work(name)`` for each table as concurrent Spark jobs; a failure is returned as the
+    exception for that table and does not stop the others."""
+    names = list(names)
+    results: dict[str, T | BaseException] = {}
+    if not names:
+        return results
+
+    def attempt(name: str):
+        try:
+            return work(name)
+        except Exception as exc:
+            return exc
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(names)))) as pool:
+        for name, result in zip(names, pool.map(attempt, names)):
+            results[name] = result
+    return results
