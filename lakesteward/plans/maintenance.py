@@ -81,12 +81,19 @@ def validate_metric_rows(spark: SparkSession, folder: str, output: str | None =
     reasons) under ``output``; return the count per table and reason."""
     out = output or fresh_run_dir(spark, "validation")
     frames = wh.metric_tables(spark, folder)
-    for name, df in frames.items():
+
+    def split(name: str) -> bool:
+        df = frames[name]
         clean, bad = quality.split_metric_rows(df)
         tables.replace_table(clean, f"{out}/clean/{name}")
-        tables.append_table(bad.select(F.lit(name).alias("table_name"), "reasons",
-                                       F.to_json(F.struct(*df.columns)).alias("row")),
-                            f"{out}/quarantine")
+        return tables.replace_table(
+            bad.select(F.lit(name).alias("table_name"), "reasons",
+                       F.to_json(F.struct(*df.columns)).alias("row")),
+            f"{out}/quarantine/{name}")
+
+    failed = [n for n, r in wh.per_table(split, frames).items() if isinstance(r, BaseException)]
+    if failed:
+        raise RuntimeError(f"validation could not write {', '.join(failed)}")
     return quality.validation_counts(frames)
 
 
