@@ -5,7 +5,6 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakesteward.plans import governance, ingestion, maintenance
 from lakesteward.schemas import LEDGER

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from lakesteward.operators import governance as gov
 from lakesteward.operators import revisions
@@ -136,4 +135,3 @@ def test_streams_start_from_a_single_table_file(spark, scratch):
     streaming_dedup(spark, path, schema, os.path.join(scratch, "sink"),
                     os.path.join(scratch, "ck")).awaitTermination()
     assert spark.read.parquet(os.path.join(scratch, "sink")).count() == 0
-    assert F is not None
