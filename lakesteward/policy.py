@@ -21,7 +21,7 @@ METRIC_TABLES = (
     "board_metrics", "market_split", "brand_lines", "drink_volumes",
 )
 
-# The warehouse as the inventory sees it: the metric tables plus the reference tables.
+# The warehouse as the inventory sees it: the company list, the ledger and the metric tables.
 WAREHOUSE_TABLES = ("companies", "hash_ledger") + METRIC_TABLES
 
 # Sensitivity of each table, by exact name: metric tables are public, the ledger and the run log
