@@ -89,10 +89,13 @@ def test_revision_stream_with_late_rows_equals_batch(spark, scratch):
         # Late rows: stamped before what is already known.
         [env_row("c", 2023, 9.0, 2, 7), env_row("a", 2023, 3.0, 0, 8), env_row("b", 2023, 6.0, 4, 9)],
     ]
-    for i, rows in enumerate(batches):
+    for i, rows in enumerate(batches[:2]):
         drop(src, i, ENV, rows)
     schema = spark.read.parquet(src).schema
     streaming_revisions(spark, src, schema, verdicts, ck, max_files_per_trigger=1).awaitTermination()
+    # Restart from the checkpoint after the late rows have arrived.
+    drop(src, 2, ENV, batches[2])
+    streaming_revisions(spark, src, schema, verdicts, ck, max_files_per_trigger=1).awaitTermination()
     got = sorted(map(tuple, current_revisions(spark, verdicts).collect()))
     want = sorted(map(tuple, revisions.detect_revisions(spark.read.parquet(src)).collect()))
     assert got == want
@@ -119,6 +122,7 @@ def test_inventory_stream_equals_batch_inventory(spark, scratch):
     listing = pa.schema([("name", pa.string()), ("size", pa.int64()),
                          ("time_created", pa.timestamp("us", tz="UTC"))])
     drop(src, 1, listing, [("incoming/a", 1500, T0), ("root_file", None, T0)])
+    streaming_inventory(spark, src, sink, ck, max_files_per_trigger=1).awaitTermination()
     drop(src, 2, listing, [("incoming/b", 499, T0 - timedelta(days=400)), ("snapshots/s", 2_000_000, None)])
     streaming_inventory(spark, src, sink, ck, max_files_per_trigger=1).awaitTermination()
     got = sorted(map(tuple, tables.read_table(spark, sink).collect()))
