@@ -32,7 +32,7 @@ QUERIES = {
     **{n: getattr(maintenance, n) for n in (
         "check_freshness", "check_not_null", "check_not_null_all", "duplicate_report",
         "dedup_rows", "metric_null_profile", "freshness_by_table", "rank_revisions",
-        "detect_revisions", "latest_metric_values", "revisions_by_metric",
+        "detect_revisions", "latest_metric_values", "revisions_by_metric", "revision_magnitude",
         "approx_reports_per_year", "approx_emission_quantiles", "union_ledgers",
         "collection_rollup", "rebuild_collection_history")},
     "streaming_inventory": streams.streaming_inventory,

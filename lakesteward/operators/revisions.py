@@ -143,3 +143,20 @@ def scd1_apply(df: DataFrame, changes: DataFrame, as_of: datetime, keys: Sequenc
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def revision_magnitude(df: DataFrame, keys: Sequence[str] = KEYS, value: str = VALUE,
+                       order_by: Sequence[str] = ORDER, factor: float = 10.0,
+                       sentinel=policy.SENTINEL) -> DataFrame:
+    """How much the latest extraction moved each value: keys whose newest two values are both
+    known, not the sentinel, and the older one not zero; ``ratio`` is new over old, and
+    ``suspicious`` flags a move by ``factor`` or more in either direction (in absolute value),
+    the typical mark of a unit or scale error in extraction."""
+    two = newest_two(df, keys, order_by, (value,))
+    new, old = F.col(f"{value}__new"), F.col(f"{value}__old")
+    known = (F.col("_revisions_seen") == 2) & new.isNotNull() & old.isNotNull() \
+        & (new != sentinel) & (old != sentinel) & (old != 0)
+    ratio = new / old
+    return two.where(known).select(
+        *keys, new.alias("new_val"), old.alias("old_val"), ratio.alias("ratio"),
+        ((F.abs(ratio) >= factor) | (F.abs(ratio) <= 1 / factor)).alias("suspicious"))

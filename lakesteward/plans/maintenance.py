@@ -334,3 +334,9 @@ def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_O
     tables.append_table(log_row(spark, as_of, dups or 0, changes, changes, snaps, len(names)),
                         f"{out}/maintenance_log", MAINTENANCE_LOG)
     return tables.read_table(spark, f"{out}/maintenance_log", MAINTENANCE_LOG)
+
+
+def revision_magnitude(spark: SparkSession, folder: str, factor: float = 10.0) -> DataFrame:
+    """Relative size of the latest revision of each emission value, with jumps of an order of
+    magnitude flagged."""
+    return revisions.revision_magnitude(wh.load(spark, folder, "env_metrics"), factor=factor)

@@ -309,3 +309,10 @@ def test_hash_variants_are_repaired_only_when_the_fixed_form_is_known(spark):
     got = {r.Hash: (r.repaired_hash, r.rows)
            for r in repairable_metric_hashes({"t": metrics}, known).collect()}
     assert got == {good.upper(): (good, 2), good + " ": (good, 1)}
+
+
+def test_revision_magnitude_flags_order_of_magnitude_jumps(spark):
+    env = env_rows(spark, [[10, 120], [10, 12], [10, 0.5], [0, 5], [10, -1], [-5, 60]])
+    got = {r.Hash: (r.ratio, r.suspicious) for r in revisions.revision_magnitude(env).collect()}
+    assert got == {"h0": (12.0, True), "h1": (1.2, False), "h2": (0.05, True),
+                   "h5": (-12.0, True)}

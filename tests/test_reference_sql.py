@@ -61,6 +61,7 @@ QUERIES = {
     "rebuild_collection_history": maintenance.rebuild_collection_history,
     "latest_metric_values": maintenance.latest_metric_values,
     "revisions_by_metric": maintenance.revisions_by_metric,
+    "revision_magnitude": maintenance.revision_magnitude,
     "streaming_inventory": streams.streaming_inventory,
     "streaming_revisions": streams.streaming_revisions,
     "streaming_dedup_metrics": streams.streaming_dedup_metrics,
