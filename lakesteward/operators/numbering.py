@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 # Sampled rows per bucket when choosing boundaries; the sample is at most buckets x this.
 SAMPLE_PER_BUCKET = 20
 SAMPLE_SEED = 17
+# Up to this many rows in all, no key can overload a task, so the plain window is used.
+PLAIN_WINDOW_ROWS = 1_000_000
 
 
 def _bucket_of(tuple_col: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -37,14 +39,20 @@ def _bucket_of(tuple_col: Column, bounds: list[Column], lo: int, hi: int) -> Col
 
 
 def skew_safe_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]],
-                         name: str = "rn", buckets: int | None = None) -> DataFrame:
+                         name: str = "rn", buckets: int | None = None,
+                         plain_below: int = PLAIN_WINDOW_ROWS) -> DataFrame:
     """``row_number()`` over ``PARTITION BY keys ORDER BY order``, balanced under key skew.
 
     ``order`` lists (column, descending) pairs; descending columns must be numeric or
     timestamps. Rows tied on keys and order get consecutive numbers in an arbitrary order, as
-    with the window function. Null keys form their own groups.
+    with the window function. Null keys form their own groups. Inputs of at most
+    ``plain_below`` rows use the plain window: no task can then receive more rows than that.
     """
     spark = df.sparkSession
+    if df.count() <= plain_below:
+        window = Window.partitionBy(*keys).orderBy(
+            *[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in order])
+        return df.withColumn(name, F.row_number().over(window))
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     types = dict(df.dtypes)

@@ -24,14 +24,27 @@ def rows():
     return out
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 16])
+@pytest.mark.parametrize("buckets", [1, 4, 16, None])
 def test_equals_row_number(spark, buckets):
     df = spark.createDataFrame(rows(), "Hash string, Year bigint, v double, "
                                        "processed_at timestamp, load_seq bigint")
     got = skew_safe_row_number(df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)],
-                               buckets=buckets)
+                               buckets=buckets, plain_below=0)
     w = Window.partitionBy("Hash", "Year").orderBy(F.col("processed_at").desc(),
                                                    F.col("load_seq").desc())
     want = df.withColumn("rn", F.row_number().over(w))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_balanced_path_on_the_metric_tables(spark, sf):
+    from tests.conftest import data
+    env = spark.read.parquet(f"{data(sf)}/env_metrics.parquet") \
+        .select("Hash", "Year", "Carbon_emissions", "processed_at", "load_seq")
+    got = skew_safe_row_number(env, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)],
+                               buckets=12, plain_below=0)
+    w = Window.partitionBy("Hash", "Year").orderBy(F.col("processed_at").desc(),
+                                                   F.col("load_seq").desc())
+    want = env.withColumn("rn", F.row_number().over(w))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

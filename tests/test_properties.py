@@ -69,7 +69,8 @@ def test_balanced_numbering_matches_brute_force(spark, picks, buckets):
         for n, r in enumerate(sorted(members, key=lambda r: (r[3], r[4]), reverse=True), 1):
             want.add((r[4], n))
     got = {(r.load_seq, r.rn) for r in skew_safe_row_number(
-        df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)], buckets=buckets)
+        df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)], buckets=buckets,
+        plain_below=0)
         .collect()}
     assert got == want
 
