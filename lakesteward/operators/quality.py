@@ -156,3 +156,18 @@ def freshness_by_table(tables: Mapping[str, DataFrame], as_of: datetime,
                      (F.col("recent_rows") > 0).alias("fresh"))
              for name, df in tables.items()]
     return union_all(parts)
+
+
+def diff_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows_added and rows_removed from ``before`` to ``after``, as multisets of whole
+    rows (nulls equal to nulls). Both sides are tagged +1 and -1 and grouped by every column in
+    one shuffle; copies combine map-side."""
+    cols = before.columns
+    tagged = before.select(*cols, F.lit(-1).alias("_d")) \
+        .unionByName(after.select(*cols, F.lit(1).alias("_d")))
+    net = tagged.groupBy(*cols).agg(F.sum("_d").alias("_net"))
+    return net.agg(
+        F.coalesce(F.sum(F.when(F.col("_net") > 0, F.col("_net"))), F.lit(0)).cast("long")
+        .alias("rows_added"),
+        F.coalesce(F.sum(F.when(F.col("_net") < 0, -F.col("_net"))), F.lit(0)).cast("long")
+        .alias("rows_removed"))

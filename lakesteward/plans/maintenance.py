@@ -340,3 +340,20 @@ def revision_magnitude(spark: SparkSession, folder: str, factor: float = 10.0) -
     """Relative size of the latest revision of each emission value, with jumps of an order of
     magnitude flagged."""
     return revisions.revision_magnitude(wh.load(spark, folder, "env_metrics"), factor=factor)
+
+
+def snapshot_diff(spark: SparkSession, warehouse_root: str, snapshot_root: str,
+                  as_of: datetime = AS_OF, names: Sequence[str] = policy.METRIC_TABLES
+                  ) -> DataFrame:
+    """What changed in each table since its snapshot of the ``as_of`` day: table_name,
+    snapshot, rows_added, rows_removed (whole rows, copies counted)."""
+    day = f"{to_utc(as_of):%Y%m%d}"
+    parts = []
+    for name in names:
+        snap = f"{name}_snap_{day}"
+        before = tables.read_table(spark, f"{snapshot_root.rstrip('/')}/{snap}")
+        after = tables.read_table(spark, wh.table_path(warehouse_root, name))
+        parts.append(quality.diff_counts(before, after.select(*before.columns)).select(
+            F.lit(name).alias("table_name"), F.lit(snap).alias("snapshot"),
+            "rows_added", "rows_removed"))
+    return tables.union_all(parts)

@@ -316,3 +316,12 @@ def test_revision_magnitude_flags_order_of_magnitude_jumps(spark):
     got = {r.Hash: (r.ratio, r.suspicious) for r in revisions.revision_magnitude(env).collect()}
     assert got == {"h0": (12.0, True), "h1": (1.2, False), "h2": (0.05, True),
                    "h5": (-12.0, True)}
+
+
+def test_diff_counts_whole_rows_as_multisets(spark):
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    after = spark.createDataFrame([(1, "a"), (2, None), (3, "C"), (4, "d")], "k int, v string")
+    row = quality.diff_counts(before, after).first()
+    assert (row.rows_added, row.rows_removed) == (2, 2)
+    same = quality.diff_counts(before, before).first()
+    assert (same.rows_added, same.rows_removed) == (0, 0)
