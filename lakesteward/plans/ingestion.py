@@ -16,7 +16,7 @@ from lakesteward.schemas import LEDGER, NEW_FILE
 from lakesteward.session import fresh_run_dir
 from lakesteward.sources import tables
 from lakesteward.sources.files import move_objects
-from lakesteward.sources.objects import list_files, scan_objects
+from lakesteward.sources.objects import list_files, read_objects
 
 AS_OF = policy.EXAMPLE_AS_OF
 COLLECTION = policy.DEFAULT_COLLECTION
@@ -89,14 +89,16 @@ def run_ingestion(spark: SparkSession, lake_root: str, ledger_path: str,
     """The batch ingestion job over a lake of files; returns the new files (name, file_name,
     file_hash).
 
-    Steps: scan the incoming objects and hash them on the executors; anti-join with the ledger
+    Steps: list the incoming objects, read and hash the candidates on the executors; anti-join with the ledger
     (a missing ledger is empty, an unreadable one fails); write the new files to the run folder,
     so that later steps do not see the ledger they change; stop if there are none; append their
     ledger rows; plan the dated archive and move each file, with a status row per file that the
     run folder keeps. Known files stay where they are.
     """
     out = run_dir or fresh_run_dir(spark, "ingestion")
-    candidates = ingest.select_incoming(scan_objects(spark, lake_root, prefix), prefix, suffix)
+    # Names are filtered on the listing, so only candidate files are read.
+    listing = ingest.select_incoming(list_files(spark, lake_root, prefix), prefix, suffix)
+    candidates = read_objects(listing, lake_root)
     ledger = tables.read_table(spark, ledger_path, LEDGER, missing_ok=True)
     found = ingest.new_objects(ingest.fingerprint_objects(candidates), ledger)
     tables.replace_table(found, f"{out}/new_files", NEW_FILE)
