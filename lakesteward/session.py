@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so that dates and day boundaries are the same on every
 # machine, adaptive execution so that joins pick their strategy from runtime sizes and
-# skewed partitions are split.
+# skewed partitions are split, and the RocksDB state store, which keeps large stream state
+# (every row identity seen by the dedup stream) on local disk instead of the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
