@@ -75,3 +75,16 @@ def test_matches_reference_sql(spark, name, sf):
     sql = reference_sql(name)
     assert sql, f"no reference SQL for {name}"
     assert_same(QUERIES[name](spark, folder), sql, duck(folder))
+
+
+@pytest.mark.parametrize("name", ["ingestion_daily_counts", "lake_growth_by_day",
+                                  "rebuild_collection_history", "stale_unseen_incoming",
+                                  "scd2_merge_changed"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    folder = data("sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(QUERIES[name](spark, folder), reference_sql(name), duck(folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
