@@ -69,24 +69,35 @@ def _lister(root: str, recursive: bool):
     return run
 
 
+def _expander(root: str, prefix: str):
+    """Pass file rows through; replace each folder that can hold the prefix by its files."""
+    deep = _lister(root, recursive=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_dir = batch.column("is_dir").to_pylist()
+            names = batch.column("name").to_pylist()
+            files = [i for i, d in enumerate(is_dir) if not d]
+            if files:
+                yield batch.take(pa.array(files))
+            wanted = [n for n, d in zip(names, is_dir) if d and (
+                not prefix or f"{n}/".startswith(prefix) or prefix.startswith(f"{n}/"))]
+            if wanted:
+                yield from deep(iter([pa.RecordBatch.from_pydict({"path": wanted})]))
+    return run
+
+
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """List every file under ``root`` whose relative name starts with ``prefix``, at any depth.
 
-    One task lists the folder that holds the prefix; each of its sub-folders is then listed
-    recursively by its own task. Hidden and empty files are included; time_created is the
-    modification time the store reports.
+    One task lists the folder that holds the prefix; its entries are spread over tasks, and
+    each sub-folder is listed recursively by the task that holds it. Hidden and empty files are
+    included; time_created is the modification time the store reports.
     """
     start = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
     seed = spark.range(1).select(F.lit(start).alias("path"))
     level = seed.mapInArrow(_lister(root, recursive=False), _LISTING_DDL)
-    folders = level.where(F.col("is_dir")).select(F.col("name").alias("path"))
-    if prefix:
-        # Only descend into folders that can hold names with the prefix.
-        folders = folders.where(F.concat(F.col("path"), F.lit("/")).startswith(prefix)
-                                | F.lit(prefix).startswith(F.concat(F.col("path"), F.lit("/"))))
-    deep = folders.repartition(F.col("path")).mapInArrow(_lister(root, recursive=True),
-                                                        _LISTING_DDL)
-    files = level.where(~F.col("is_dir")).unionByName(deep)
+    files = level.repartition(F.col("name")).mapInArrow(_expander(root, prefix), _LISTING_DDL)
     return files.where(_starts_with(F.col("name"), prefix)) \
         .select(*[F.col(f.name) for f in OBJECT_LISTING])
 

@@ -230,3 +230,12 @@ def test_profile_reports_stored_size_fields_and_change_time(spark, scratch):
     assert prof["env_metrics"].row_count == 3 and prof["env_metrics"].schema_fields == 6
     assert prof["env_metrics"].size_mb >= 0 and prof["env_metrics"].modified is not None
     assert prof["fiscal_years"].description == ""
+
+
+@pytest.mark.parametrize("prefix", ["incoming", "incoming/", "incoming/sub/", "incoming/s",
+                                    "processed/pdfs/2023/", "README", "nothing/"])
+def test_listing_under_any_prefix_matches_a_name_filter(spark, scratch, prefix):
+    root = os.path.join(scratch, "lake")
+    write_lake(root, LAKE)
+    got = sorted(r.name for r in list_files(spark, root, prefix).collect())
+    assert got == sorted(n for n in LAKE if n.startswith(prefix))
