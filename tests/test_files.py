@@ -239,3 +239,33 @@ def test_listing_under_any_prefix_matches_a_name_filter(spark, scratch, prefix):
     write_lake(root, LAKE)
     got = sorted(r.name for r in list_files(spark, root, prefix).collect())
     assert got == sorted(n for n in LAKE if n.startswith(prefix))
+
+
+def test_governance_deletes_only_when_asked_and_reports_the_lake_before(spark, scratch):
+    from lakesteward.schemas import LAKE_MANIFEST
+    root, keep = os.path.join(scratch, "lake"), os.path.join(scratch, "kept")
+    folder, out = os.path.join(scratch, "wh"), os.path.join(scratch, "gov")
+    files = {"incoming/old.pdf": (b"O", AS_OF - timedelta(days=30)),
+             "incoming/new.pdf": (b"N", AS_OF - timedelta(days=1)),
+             "snapshots/s": (b"S", AS_OF - timedelta(days=31)),
+             "processed/pdfs/2023/01/01/r.pdf": (b"R", AS_OF - timedelta(days=100))}
+    write_lake(root, {n: c for n, (c, _) in files.items()})
+    manifest = spark.createDataFrame([(n, len(c), t, None, c) for n, (c, t) in files.items()],
+                                     LAKE_MANIFEST)
+    tables.replace_table(manifest, f"{folder}/lake_objects.parquet")
+    tables.replace_table(spark.createDataFrame([("c", "col", "o.pdf", sha(b"O"), AS_OF)], LEDGER),
+                         f"{folder}/hash_ledger.parquet")
+    dry = governance.run_governance(spark, folder, AS_OF, f"{out}-dry",
+                                    names=("hash_ledger",)).first()
+    assert dry.deleted_objects == 0 and os.path.exists(os.path.join(root, "snapshots/s"))
+    row = governance.run_governance(spark, folder, AS_OF, out, dry_run=False, lake_root=root,
+                                    retention_root=keep, names=("hash_ledger",)).first()
+    assert (row.gcs_objects, row.deleted_objects, row.bq_tables, row.rgpd_status,
+            row.catalog_entries) == (4, 2, 1, "COMPLIANT", 4)
+    assert not os.path.exists(os.path.join(root, "incoming/old.pdf"))
+    assert not os.path.exists(os.path.join(root, "snapshots/s"))
+    assert open(os.path.join(keep, "snapshots/s"), "rb").read() == b"S"
+    assert os.path.exists(os.path.join(root, "incoming/new.pdf"))
+    catalog = tables.read_table(spark, f"{out}/data_catalog")
+    assert {r.catalog_id for r in catalog.collect()} == \
+        {"gcs_incoming", "gcs_snapshots", "gcs_processed", "bq_hash_ledger"}
