@@ -326,13 +326,20 @@ def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_O
     the log there and read back.
     """
     out = output or fresh_run_dir(spark, "maintenance")
-    dups = duplicate_report(spark, folder, names).agg(F.sum("duplicates_found")).first()[0]
-    frames = {n: quality.dedup_rows(wh.load(spark, folder, n)) for n in names}
-    changes = revisions.detect_revisions(frames["env_metrics"]).count()
-    snaps = _take_snapshots(spark, frames, as_of, f"{out}/snapshots") \
-        .where(F.col("status") == "created").count()
-    tables.append_table(log_row(spark, as_of, dups or 0, changes, changes, snaps, len(names)),
+    dups, changes, snaps, failure = 0, 0, 0, None
+    try:
+        dups = duplicate_report(spark, folder, names).agg(F.sum("duplicates_found")).first()[0]
+        frames = {n: quality.dedup_rows(wh.load(spark, folder, n)) for n in names}
+        changes = revisions.detect_revisions(frames["env_metrics"]).count()
+        snaps = _take_snapshots(spark, frames, as_of, f"{out}/snapshots") \
+            .where(F.col("status") == "created").count()
+    except Exception as exc:
+        failure = exc
+    tables.append_table(log_row(spark, as_of, dups or 0, changes, changes, snaps, len(names),
+                                failed=failure is not None),
                         f"{out}/maintenance_log", MAINTENANCE_LOG)
+    if failure is not None:
+        raise failure
     return tables.read_table(spark, f"{out}/maintenance_log", MAINTENANCE_LOG)
 
 

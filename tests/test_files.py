@@ -269,3 +269,13 @@ def test_governance_deletes_only_when_asked_and_reports_the_lake_before(spark, s
     catalog = tables.read_table(spark, f"{out}/data_catalog")
     assert {r.catalog_id for r in catalog.collect()} == \
         {"gcs_incoming", "gcs_snapshots", "gcs_processed", "bq_hash_ledger"}
+
+
+def test_summary_logs_failed_when_a_step_fails(spark, scratch):
+    folder, out = os.path.join(scratch, "wh"), os.path.join(scratch, "out")
+    _warehouse(spark, folder, [2023])
+    with pytest.raises(Exception):
+        maintenance.maintenance_summary(spark, folder, AS_OF, out,
+                                        names=("fiscal_years", "missing_table"))
+    row = tables.read_table(spark, f"{out}/maintenance_log").first()
+    assert (row.status, row.tables_checked) == ("failed", 2)
