@@ -77,8 +77,9 @@ def freshness_by_table(spark: SparkSession, folder: str, as_of: datetime = AS_OF
 
 def validate_metric_rows(spark: SparkSession, folder: str, output: str | None = None
                          ) -> DataFrame:
-    """Write each metric table's clean rows and its quarantined rows (with table name and
-    reasons) under ``output``; return the count per table and reason."""
+    """Write each metric table's clean rows (``clean/<table>``) and its quarantined rows,
+    unchanged but for a table name and a reasons column (``quarantine/<table>``), under
+    ``output``; return the count per table and reason."""
     out = output or fresh_run_dir(spark, "validation")
     frames = wh.metric_tables(spark, folder)
 
@@ -87,8 +88,7 @@ def validate_metric_rows(spark: SparkSession, folder: str, output: str | None =
         clean, bad = quality.split_metric_rows(df)
         tables.replace_table(clean, f"{out}/clean/{name}")
         return tables.replace_table(
-            bad.select(F.lit(name).alias("table_name"), "reasons",
-                       F.to_json(F.struct(*df.columns)).alias("row")),
+            bad.select(F.lit(name).alias("table_name"), "reasons", *df.columns),
             f"{out}/quarantine/{name}")
 
     failed = [n for n, r in wh.per_table(split, frames).items() if isinstance(r, BaseException)]

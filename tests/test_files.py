@@ -279,3 +279,19 @@ def test_summary_logs_failed_when_a_step_fails(spark, scratch):
                                         names=("fiscal_years", "missing_table"))
     row = tables.read_table(spark, f"{out}/maintenance_log").first()
     assert (row.status, row.tables_checked) == ("failed", 2)
+
+
+def test_validation_writes_clean_and_unchanged_quarantined_rows(spark, scratch):
+    folder, out = os.path.join(scratch, "wh"), os.path.join(scratch, "val")
+    good = "a" * 64
+    rows = spark.createDataFrame([(good, 2023, 1.0), ("BAD", 2023, 2.0), (None, None, 3.0)],
+                                 "Hash string, Year bigint, v double")
+    for name in maintenance.policy.METRIC_TABLES:
+        tables.replace_table(rows, f"{folder}/{name}.parquet")
+    counts = maintenance.validate_metric_rows(spark, folder, out)
+    assert counts.where("table_name = 'env_metrics'").count() == 3
+    clean = tables.read_table(spark, f"{out}/clean/env_metrics").collect()
+    assert [tuple(r) for r in clean] == [(good, 2023, 1.0)]
+    bad = tables.read_table(spark, f"{out}/quarantine/env_metrics")
+    assert bad.columns == ["table_name", "reasons", "Hash", "Year", "v"]
+    assert sorted(r.v for r in bad.collect()) == [2.0, 3.0]
