@@ -20,7 +20,7 @@ QUERIES = {
     **{n: getattr(governance, n) for n in (
         "list_objects", "inventory_by_prefix", "inventory_by_extension", "inventory_totals",
         "lake_growth_by_day", "approx_size_quantiles", "inventory_by_company",
-        "duplicate_content_groups", "profile_tables", "classify_tables", "expired_objects",
+        "duplicate_content_groups", "duplicate_content_members", "profile_tables", "classify_tables", "expired_objects",
         "retention_summary", "compliance_checks")},
     **{n: getattr(ingestion, n) for n in (
         "read_ledger", "select_incoming", "fingerprint_objects", "known_hashes", "new_objects",

@@ -190,3 +190,17 @@ def repairable_metric_hashes(tables: Mapping[str, DataFrame], known: DataFrame,
         parts.append(fixed.select(F.lit(name).alias("table_name"), F.col(key).alias("Hash"),
                                   "repaired_hash", "rows"))
     return union_all(parts)
+
+
+def duplicate_content_members(objects: DataFrame) -> DataFrame:
+    """One row per object whose bytes are stored more than once: file_hash, name, copies and
+    the group's wasted_bytes. The exploded form of duplicate_content_groups: every row stays
+    small however many copies a content has, and group sizes come from a map-side aggregate."""
+    hashed = objects.select("name", sha256_hex("content").alias("file_hash"),
+                            F.octet_length("content").alias("_len"))
+    groups = hashed.groupBy("file_hash").agg(F.count(F.lit(1)).alias("copies"),
+                                             F.max("_len").cast("long").alias("_len")) \
+        .where(F.col("copies") >= 2)
+    return hashed.select("file_hash", "name").join(groups, "file_hash").select(
+        "file_hash", "name", "copies",
+        ((F.col("copies") - 1) * F.col("_len")).cast("long").alias("wasted_bytes"))

@@ -176,3 +176,8 @@ def run_governance(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
 def governance_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The report row of a dry governance run, appended to the report table and read back."""
     return run_governance(spark, folder, as_of)
+
+
+def duplicate_content_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lake object whose bytes are stored more than once, one row each."""
+    return integrity.duplicate_content_members(wh.lake_manifest(spark, folder))

@@ -29,6 +29,7 @@ QUERIES = {
     "audit_rows": ingestion.audit_rows,
     "archive_plan": ingestion.archive_plan,
     "duplicate_content_groups": governance.duplicate_content_groups,
+    "duplicate_content_members": governance.duplicate_content_members,
     "ledger_repeat_hashes": audit.ledger_repeat_hashes,
     "orphan_ledger_entries": audit.orphan_ledger_entries,
     "unregistered_archived_reports": audit.unregistered_archived_reports,
