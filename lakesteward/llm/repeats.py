@@ -52,9 +52,12 @@ def repeated_keys(docs: DataFrame, keys_of: KEYS_OF) -> DataFrame:
 
 
 def with_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The documents that have repeated keys, with those keys as arrays ``key``, ``n``, ``first``."""
-    return (docs.select(*ROW_KEY, "text").join(repeats, ROW_KEY)
-            .select(*ROW_KEY, "text", *(F.col(f"repeats.{c}").alias(c) for c in ("key", "n", "first"))))
+    """The documents that have repeated keys, with those keys as arrays ``key``, ``n``, ``first``.
+
+    All columns of ``docs`` are kept, so that a later join of the same documents can use the same shuffle.
+    """
+    return (docs.join(repeats, ROW_KEY)
+            .select(*docs.columns, *(F.col(f"repeats.{c}").alias(c) for c in ("key", "n", "first"))))
 
 
 def covered(n_words: int, starts: list[int], ends: list[int], least: int = 1) -> np.ndarray:

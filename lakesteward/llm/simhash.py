@@ -175,9 +175,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
         _fingerprints(shingle), f"doc_id {kind}, _id long, _hash long, fingerprint long"), "fingerprints")
     nodes = made.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     sample = nodes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"]
-    probes = plan_probes(sample.to_numpy(), nodes.count(), distance)
-    if len(sample) < 2:
-        probes = probes[:1]
+    # Two fixed values, so that there is always something to estimate from.
+    probes = plan_probes(np.append(sample.to_numpy(np.int64), [0, -1]), nodes.count(), distance)
     found = (nodes.select("fingerprint", F.explode(F.array(*(F.struct(F.lit(m).alias("mask"), F.lit(f).alias("flips"))
                                                              for m, f in probes))).alias("probe"))
              .select("probe.mask", F.col("fingerprint").bitwiseAND(F.col("probe.mask"))

@@ -22,6 +22,7 @@ SIZES = (3, 4, 5, 6)
 PHRASE = 3
 # Labelled texts of each class that the model is fitted on; all texts are scored.
 SAMPLE = 2000
+MIN_SHARE = 0.3
 DIMENSIONS, ROUNDS, RATE, DECAY = 8, 150, 0.05, 1e-5
 _LETTERS = bytes(b + 32 if 65 <= b < 91 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -105,6 +106,8 @@ def train(samples: list[tuple[bytes, int]], share: float) -> tuple[np.ndarray, f
     first = np.concatenate([np.arange(n - PHRASE + 1) + at for n, at in zip(lengths, np.cumsum(lengths) - lengths)])
     counts = lengths - PHRASE + 1
     bounds, doc = np.cumsum(counts) - counts, np.repeat(np.arange(len(docs)), counts)
+    # A missed insult costs more than a doubtful text, so rare toxic texts weigh more.
+    share = max(share, MIN_SHARE)
     balance = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean())) / len(labels)
 
     random = np.random.default_rng(5)
