@@ -1,99 +1,45 @@
 """Row numbers per key that stay balanced when one key holds a large share of the rows.
 
-A window partitioned by key numbers each key in a single task, so a key with a third of the
-table becomes a third of the work in one task. Here whole-row copies are first collapsed into
-one row with a copy count (a map-side aggregate, so even a huge group of copies costs one row
-per task). Every distinct row then gets a bucket from its position in the global order (key,
-the ordering columns, then a hash of the row); the bucket boundaries are quantiles of a small
-sample, so a large key spreads over many buckets. A window over (bucket, key) sums the copy
-counts of each piece, the rows of the same key in earlier buckets are added as an offset, and
-each distinct row is expanded back into its copies with consecutive numbers.
+A window partitioned by key numbers each key in a single task, so a key with a third of the table
+becomes a third of the work in one task. Here the rows of a key are cut into slices of the first
+ordering column, days for a timestamp. Rows are counted per key and slice, the counts of the
+slices before give each slice its offset, and a window numbers the rows within each slice.
 
-Buckets are ranges of the global order, so only the first key of a bucket can continue from
-earlier buckets: the offset table has at most one row per bucket, a bound that makes
-broadcasting it safe. Buckets are computed from the row values alone, so every part of the
-plan, and any recomputation after a lost executor, sees the same buckets.
+The same steps run at every size. Counts are combined in each task before they are shuffled, and
+the join that brings the offsets to the rows is an ordinary one that adaptive execution can split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled rows per bucket when choosing boundaries; the sample is at most buckets x this.
-SAMPLE_PER_BUCKET = 20
-SAMPLE_SEED = 17
-# Up to this many rows in all, no key can overload a task, so the plain window is used.
-PLAIN_WINDOW_ROWS = 1_000_000
-
-
-def _bucket_of(tuple_col: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Binary search: the number of boundaries not greater than the row's tuple."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(tuple_col < bounds[mid], _bucket_of(tuple_col, bounds, lo, mid)) \
-        .otherwise(_bucket_of(tuple_col, bounds, mid + 1, hi))
+# Width of a slice: microseconds of a timestamp, or the unit of a numeric column.
+DAY = 86_400_000_000
 
 
 def skew_safe_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]],
-                         name: str = "rn", buckets: int | None = None,
-                         plain_below: int = PLAIN_WINDOW_ROWS) -> DataFrame:
+                         name: str = "rn", width: int = DAY) -> DataFrame:
     """``row_number()`` over ``PARTITION BY keys ORDER BY order``, balanced under key skew.
 
-    ``order`` lists (column, descending) pairs; descending columns must be numeric or
-    timestamps. Rows tied on keys and order get consecutive numbers in an arbitrary order, as
-    with the window function. Null keys form their own groups. Inputs of at most
-    ``plain_below`` rows use the plain window: no task can then receive more rows than that.
+    ``order`` lists (column, descending) pairs; the first column must be numeric or a timestamp.
+    Nulls come last in descending and first in ascending order. Rows tied on keys and order get
+    consecutive numbers in an arbitrary order, as with the window function. Null keys form their
+    own groups.
     """
-    spark = df.sparkSession
-    if df.count() <= plain_below:
-        window = Window.partitionBy(*keys).orderBy(
-            *[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in order])
-        return df.withColumn(name, F.row_number().over(window))
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    types = dict(df.dtypes)
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    fields = [F.col(k) for k in keys]
-    for col_name, descending in order:
-        c = F.col(col_name)
-        value = F.unix_micros(c) if types[col_name] == "timestamp" else c
-        fields += [c.isNull(), -value if descending else value]
-    fields.append(F.xxhash64(*cols))
-    tagged = collapsed.withColumn("_t", F.struct(*[f.alias(f"f{i}")
-                                                   for i, f in enumerate(fields)]))
-
-    distinct_rows = tagged.count()
-    bounds: list[Column] = []
-    if distinct_rows and n_buckets > 1:
-        fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / distinct_rows)
-        sample = [r[0] for r in tagged.select("_t").sample(False, fraction, SAMPLE_SEED)
-                  .orderBy("_t").collect()]
-        picks = [sample[(i + 1) * len(sample) // n_buckets] for i in range(n_buckets - 1)
-                 if (i + 1) * len(sample) // n_buckets < len(sample)]
-        struct_type = tagged.schema["_t"].dataType
-        bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                             for v, f in zip(p, struct_type.fields)]) for p in picks]
-    bucketed = tagged.withColumn("_bucket", _bucket_of(F.col("_t"), bounds, 0, len(bounds)))
-
-    piece = Window.partitionBy("_bucket", *keys).orderBy("_t") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = bucketed.withColumn("_last", F.sum("_copies").over(piece))
-    per_piece = bucketed.groupBy("_bucket", *keys).agg(F.sum("_copies").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_piece.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
-        .where(F.col("_offset") > 0) \
-        .select(*[F.col(k).alias(f"_o_{k}") for k in keys],
-                F.col("_bucket").alias("_o_bucket"), "_offset")
-    cond = F.col("_bucket") == F.col("_o_bucket")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    joined = numbered.join(F.broadcast(offsets), cond, "left") \
-        .withColumn("_last", F.col("_last") + F.coalesce(F.col("_offset"), F.lit(0)))
-    first = (F.col("_last") - F.col("_copies") + 1).cast("int")
-    return joined.select(*cols, F.explode(F.sequence(first, F.col("_last").cast("int")))
-                         .alias(name))
+    first, descending = order[0]
+    value = F.unix_micros(first) if dict(df.dtypes)[first] == "timestamp" else F.col(first)
+    by = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in order]
+    sliced = df.withColumn("_slice", F.floor(value / width))
+    slices = F.col("_slice").desc_nulls_last() if descending else F.col("_slice").asc_nulls_first()
+    before = Window.partitionBy(*keys).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
+    groups = [*keys, "_slice"]
+    offsets = (sliced.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*(F.col(c).alias(f"_o_{i}") for i, c in enumerate(groups)),
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    same = [F.col(c).eqNullSafe(F.col(f"_o_{i}")) for i, c in enumerate(groups)]
+    number = F.row_number().over(Window.partitionBy(*groups).orderBy(*by))
+    return (sliced.join(offsets, same)
+            .withColumn(name, (number + F.col("_offset")).cast("int")).select(*df.columns, name))

@@ -122,7 +122,7 @@ def compliance_from_path(spark: SparkSession, ledger_path: str) -> DataFrame:
         n = tables.read_table(spark, ledger_path).count()
         first = (policy.LEDGER_RULE, "OK", policy.LEDGER_DETAIL.format(n=n))
     except Exception as exc:
-        first = (policy.LEDGER_RULE, "VIOLATION", str(exc).splitlines()[0][:500])
+        first = (policy.LEDGER_RULE, "VIOLATION", str(exc))
     overall = "COMPLIANT" if first[1] == "OK" else "NON_COMPLIANT"
     rows = [(*first, overall),
             (policy.PERSONAL_DATA_RULE, "OK", policy.PERSONAL_DATA_DETAIL, overall)]
@@ -170,7 +170,7 @@ def run_governance(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
     row = report_row(spark, as_of, totals["total_objects"], totals["total_size_mb"],
                      profiled.count(), deleted, status, violations, catalog_count)
     tables.append_table(row, f"{out}/governance_report", GOVERNANCE_REPORT)
-    return tables.read_table(spark, f"{out}/governance_report", GOVERNANCE_REPORT)
+    return tables.conform(row, GOVERNANCE_REPORT)
 
 
 def governance_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

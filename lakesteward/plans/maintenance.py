@@ -3,7 +3,7 @@ detection, type 1 and type 2 updates, and one run-log row."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,22 +42,18 @@ def check_not_null_all(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_not_null_all(wh.load(spark, folder, "fiscal_years"))
 
 
-def _readable(spark: SparkSession, folder: str, names: Sequence[str]
-              ) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    frames, errors = {}, {}
-    for n in names:
-        try:
-            frames[n] = wh.load(spark, folder, n)
-        except Exception as exc:
-            errors[n] = str(exc).splitlines()[0]
-    return frames, errors
-
-
 def duplicate_report(spark: SparkSession, folder: str,
                      names: Sequence[str] = policy.METRIC_TABLES) -> DataFrame:
-    """Per metric table: the duplicate count by key and the rows whole-row dedup removes."""
-    frames, errors = _readable(spark, folder, names)
-    return quality.duplicate_report(frames, errors=errors)
+    """Per metric table: the duplicate count by key and the rows whole-row dedup removes.
+
+    Each table is counted by a job of its own; one that cannot be read gets the status 'error'.
+    """
+    counted = wh.per_table(
+        lambda name: tuple(quality.duplicate_report({name: wh.load(spark, folder, name)}).first()), names)
+    rows = [(name, None, None, "error") if isinstance(counted[name], BaseException) else counted[name]
+            for name in names]
+    return spark.createDataFrame(
+        rows, "table_name string, duplicates_found bigint, rows_removed bigint, status string")
 
 
 def dedup_rows(spark: SparkSession, folder: str, name: str = "env_metrics") -> DataFrame:
@@ -104,22 +100,25 @@ def snapshot_tables(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
     """Dated copies ``<table>_snap_YYYYMMDD`` of the metric tables (deduplicated first when
     ``deduplicate``); a rerun on the same day writes that day's copy again."""
     root = snapshot_root or fresh_run_dir(spark, "snapshots")
-    frames = {n: wh.load(spark, folder, n) for n in names}
-    if deduplicate:
-        frames = {n: quality.dedup_rows(df) for n, df in frames.items()}
-    return _take_snapshots(spark, frames, as_of, root)
+
+    def load(name: str) -> DataFrame:
+        table = wh.load(spark, folder, name)
+        return quality.dedup_rows(table) if deduplicate else table
+
+    return _take_snapshots(spark, load, names, as_of, root)
 
 
-def _take_snapshots(spark: SparkSession, frames: Mapping[str, DataFrame], as_of: datetime,
-                    root: str) -> DataFrame:
+def _take_snapshots(spark: SparkSession, load: Callable[[str], DataFrame], names: Sequence[str],
+                    as_of: datetime, root: str) -> DataFrame:
+    """Copy each table; one that cannot be loaded or written does not stop the others."""
     day = f"{to_utc(as_of):%Y%m%d}"
 
     def copy(name: str) -> bool:
-        return tables.replace_table(frames[name], f"{root}/{name}_snap_{day}")
+        return tables.replace_table(load(name), f"{root}/{name}_snap_{day}")
 
-    done = wh.per_table(copy, frames)
+    done = wh.per_table(copy, names)
     rows = [(name, f"{name}_snap_{day}",
-             "error" if isinstance(done[name], BaseException) else "created") for name in frames]
+             "error" if isinstance(done[name], BaseException) else "created") for name in names]
     return spark.createDataFrame(rows, "table_name string, snapshot string, status string")
 
 
@@ -278,9 +277,9 @@ def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime =
         .unionByName(quality.check_not_null(wh.load(spark, warehouse_root, fiscal_years))) \
         .collect()
     if not all(g["passed"] for g in gates):
-        tables.append_table(log_row(spark, as_of, 0, 0, 0, 0, len(names), failed=True),
-                            log_path, MAINTENANCE_LOG)
-        return tables.read_table(spark, log_path, MAINTENANCE_LOG)
+        row = log_row(spark, as_of, 0, 0, 0, 0, len(names), failed=True)
+        tables.append_table(row, log_path, MAINTENANCE_LOG)
+        return tables.conform(row, MAINTENANCE_LOG)
     totals = {"dups": 0, "changes": 0, "applied": 0, "snaps": 0}
     failure = None
     try:
@@ -297,10 +296,11 @@ def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime =
                   if isinstance(r, BaseException)]
         if failed:
             raise RuntimeError(f"deduplication failed for {', '.join(failed)}")
-        frames = {n: wh.load(spark, warehouse_root, n) for n in names}
-        snaps = _take_snapshots(spark, frames, as_of,
+        snaps = _take_snapshots(spark, lambda n: wh.load(spark, warehouse_root, n), names, as_of,
                                 snapshot_root or f"{warehouse_root.rstrip('/')}/snapshots")
         totals["snaps"] = snaps.where(F.col("status") == "created").count()
+        if totals["snaps"] < len(names):  # type 1 updates overwrite values, so every copy must exist
+            raise RuntimeError("not every table could be snapshotted")
         totals["applied"] = apply_type1(spark, warehouse_root, as_of, env)
         totals["changes"] = totals["applied"]
         rollup = hist.collection_rollup(hist.union_ledgers(wh.ledger(spark, warehouse_root,
@@ -308,12 +308,12 @@ def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime =
         refresh_history(spark, wh.table_path(warehouse_root, history), rollup, as_of)
     except Exception as exc:
         failure = exc
-    tables.append_table(log_row(spark, as_of, totals["dups"], totals["changes"],
-                                totals["applied"], totals["snaps"], len(names),
-                                failed=failure is not None), log_path, MAINTENANCE_LOG)
+    row = log_row(spark, as_of, totals["dups"], totals["changes"], totals["applied"],
+                  totals["snaps"], len(names), failed=failure is not None)
+    tables.append_table(row, log_path, MAINTENANCE_LOG)
     if failure is not None:
         raise failure
-    return tables.read_table(spark, log_path, MAINTENANCE_LOG)
+    return tables.conform(row, MAINTENANCE_LOG)
 
 
 def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
@@ -329,18 +329,20 @@ def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_O
     dups, changes, snaps, failure = 0, 0, 0, None
     try:
         dups = duplicate_report(spark, folder, names).agg(F.sum("duplicates_found")).first()[0]
-        frames = {n: quality.dedup_rows(wh.load(spark, folder, n)) for n in names}
-        changes = revisions.detect_revisions(frames["env_metrics"]).count()
-        snaps = _take_snapshots(spark, frames, as_of, f"{out}/snapshots") \
+        load = lambda name: quality.dedup_rows(wh.load(spark, folder, name))
+        changes = revisions.detect_revisions(load("env_metrics")).count()
+        snaps = _take_snapshots(spark, load, names, as_of, f"{out}/snapshots") \
             .where(F.col("status") == "created").count()
+        if snaps < len(names):
+            raise RuntimeError("not every table could be snapshotted")
     except Exception as exc:
         failure = exc
-    tables.append_table(log_row(spark, as_of, dups or 0, changes, changes, snaps, len(names),
-                                failed=failure is not None),
-                        f"{out}/maintenance_log", MAINTENANCE_LOG)
+    row = log_row(spark, as_of, dups or 0, changes, changes, snaps, len(names),
+                  failed=failure is not None)
+    tables.append_table(row, f"{out}/maintenance_log", MAINTENANCE_LOG)
     if failure is not None:
         raise failure
-    return tables.read_table(spark, f"{out}/maintenance_log", MAINTENANCE_LOG)
+    return tables.conform(row, MAINTENANCE_LOG)
 
 
 def revision_magnitude(spark: SparkSession, folder: str, factor: float = 10.0) -> DataFrame:

@@ -2,5 +2,5 @@ SELECT 'REGISTRE_TRAITEMENTS' AS rule, 'OK' AS status,
        CAST(count(*) AS VARCHAR) || ' entrées' AS detail, 'COMPLIANT' AS overall_status FROM hash_ledger
 UNION ALL
 SELECT 'NO_PERSONAL_DATA', 'OK',
-       'Sources publiques uniquement (IR portals, SEC, AMF): declared from public sources, not measured',
+       'declared: the reports are published by the companies; their text is not examined',
        'COMPLIANT'

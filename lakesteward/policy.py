@@ -54,8 +54,7 @@ PREFIX_DESCRIPTION = "Dossier GCS — {prefix}"
 LEDGER_RULE = "REGISTRE_TRAITEMENTS"
 PERSONAL_DATA_RULE = "NO_PERSONAL_DATA"
 LEDGER_DETAIL = "{n} entrées"
-PERSONAL_DATA_DETAIL = ("Sources publiques uniquement (IR portals, SEC, AMF): "
-                        "declared from public sources, not measured")
+PERSONAL_DATA_DETAIL = "declared: the reports are published by the companies; their text is not examined"
 
 # The run time the examples and checks use.
 EXAMPLE_AS_OF = datetime(2024, 2, 1, tzinfo=timezone.utc)

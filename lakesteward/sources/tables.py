@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from lakesteward.sources import storage
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 def _versions(path: str) -> list[tuple[int, bool]]:
@@ -43,6 +43,8 @@ def current_path(path: str) -> str | None:
     committed = [n for n, done in _versions(path) if done] if storage.is_dir(path) else []
     if committed:
         return _version_path(path, committed[-1])
+    if storage.is_dir(path) and any(storage.data_files(_version_path(path, n)) for n, _ in _versions(path)):
+        raise RuntimeError(f"{path} has data files but no committed version")
     if storage.is_dir(path) and not storage.data_files(path):
         return None
     return path
@@ -75,8 +77,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
         if missing_ok and schema is not None:
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"no table at {path}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(current)
+    if schema is None:
+        return spark.read.parquet(current)
+    stored = {c.lower() for c in spark.read.parquet(current).columns}
+    missing = [f.name for f in schema if f.name.lower() not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(current)
 
 
 def append_table(df: DataFrame, path: str, schema: StructType | None = None) -> None:
@@ -98,7 +105,8 @@ def replace_table(df: DataFrame, path: str, schema: StructType | None = None,
     """Write the rows as the table's next version. Returns False when skipped as empty.
 
     The source of ``df`` may be the table itself: the old version stays readable while the new
-    one is written, and becomes invisible only once the new one is committed.
+    one is written, and becomes invisible only once the new one is committed. That also holds
+    for a folder of plain Parquet files, which stay where they are.
     """
     path = path.rstrip("/")
     if skip_empty and df.isEmpty():
@@ -106,8 +114,6 @@ def replace_table(df: DataFrame, path: str, schema: StructType | None = None,
     if storage.exists(path) and not storage.is_dir(path):
         raise ValueError(f"{path} is a single Parquet file; replacing needs a table folder")
     numbers = [n for n, _ in _versions(path)] if storage.exists(path) else []
-    if not numbers and current_path(path) is not None:
-        raise ValueError(f"{path} holds plain Parquet files; write versioned tables elsewhere")
     conform(df, schema).write.mode("errorifexists").parquet(
         _version_path(path, (numbers[-1] + 1) if numbers else 1))
     return True

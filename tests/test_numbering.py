@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakesteward.operators.numbering import skew_safe_row_number
+from lakesteward.operators.numbering import DAY, skew_safe_row_number
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -24,12 +24,12 @@ def rows():
     return out
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 16, None])
-def test_equals_row_number(spark, buckets):
+@pytest.mark.parametrize("width", [60_000_000, DAY, 100 * DAY])
+def test_equals_row_number(spark, width):
     df = spark.createDataFrame(rows(), "Hash string, Year bigint, v double, "
                                        "processed_at timestamp, load_seq bigint")
     got = skew_safe_row_number(df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)],
-                               buckets=buckets, plain_below=0)
+                               width=width)
     w = Window.partitionBy("Hash", "Year").orderBy(F.col("processed_at").desc(),
                                                    F.col("load_seq").desc())
     want = df.withColumn("rn", F.row_number().over(w))
@@ -42,9 +42,14 @@ def test_balanced_path_on_the_metric_tables(spark, sf):
     from tests.conftest import data
     env = spark.read.parquet(f"{data(sf)}/env_metrics.parquet") \
         .select("Hash", "Year", "Carbon_emissions", "processed_at", "load_seq")
-    got = skew_safe_row_number(env, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)],
-                               buckets=12, plain_below=0)
+    got = skew_safe_row_number(env, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)])
     w = Window.partitionBy("Hash", "Year").orderBy(F.col("processed_at").desc(),
                                                    F.col("load_seq").desc())
     want = env.withColumn("rn", F.row_number().over(w))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ascending_order_puts_nulls_first(spark):
+    df = spark.createDataFrame([("a", v) for v in (3, None, 1, 200)], "k string, v bigint")
+    got = skew_safe_row_number(df, ["k"], [("v", False)], width=2).orderBy("rn").collect()
+    assert [(r.v, r.rn) for r in got] == [(None, 1), (1, 2), (3, 3), (200, 4)]

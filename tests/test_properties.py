@@ -58,8 +58,8 @@ def test_latest_values_match_brute_force(spark, picks):
 
 
 @SETTINGS
-@given(st.lists(revision, max_size=30), st.integers(1, 6))
-def test_balanced_numbering_matches_brute_force(spark, picks, buckets):
+@given(st.lists(revision, max_size=30), st.sampled_from([1_000_000, 86_400_000_000]))
+def test_balanced_numbering_matches_brute_force(spark, picks, width):
     df, rows = env_frame(spark, picks)
     want = set()
     groups = {}
@@ -69,8 +69,7 @@ def test_balanced_numbering_matches_brute_force(spark, picks, buckets):
         for n, r in enumerate(sorted(members, key=lambda r: (r[3], r[4]), reverse=True), 1):
             want.add((r[4], n))
     got = {(r.load_seq, r.rn) for r in skew_safe_row_number(
-        df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)], buckets=buckets,
-        plain_below=0)
+        df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)], width=width)
         .collect()}
     assert got == want
 
