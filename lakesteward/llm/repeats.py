@@ -7,7 +7,7 @@ them only the places of those keys, take part in the exact comparison that follo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,14 @@ from lakesteward.llm.text import ROW_KEY, texts
 KEYS_OF = Callable[[bytes], np.ndarray]
 
 
-def repeated_keys(docs: DataFrame, keys_of: KEYS_OF) -> DataFrame:
+def repeated_keys(docs: DataFrame, keys_of: KEYS_OF, facts: Sequence[str]) -> DataFrame:
     """Per document, its keys that occur at least twice in the corpus.
 
     ``docs`` has a row key and text; ``keys_of`` gives the keys of a text, repeats included.
-    Returns the row key and ``repeats``, an array of (key, n, first): how often the key occurs
-    and whether this document is the first that has it. Counts are combined in each task before
-    they are shuffled, so a key in every document is no hot key.
+    Returns the row key and ``repeats``, an array of the key and the ``facts`` asked for: ``n``, how
+    often the key occurs; ``first``, whether this document is the first that has it; ``holders``, a
+    hash of all documents that have it, equal for keys of the same documents. Counts are combined
+    in each task before they are shuffled, so a key in every document is no hot key.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,20 +45,23 @@ def repeated_keys(docs: DataFrame, keys_of: KEYS_OF) -> DataFrame:
             .mapInArrow(found, "_id long, _hash long, keys array<long>, times array<long>")
             .select(*ROW_KEY, F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("times").alias("n")))))
     row = F.struct(*ROW_KEY)
-    repeated = (each.groupBy("key").agg(F.sum("n").alias("n"), F.min(row).alias("first"))
-                .filter("n > 1"))
+    repeated = (each.groupBy("key")
+                .agg(F.sum("n").alias("n"), F.min(row).alias("least"), F.bit_xor(F.xxhash64(*ROW_KEY, "n")).alias("all"))
+                .filter("n > 1")
+                .select("key", "n", "least", F.xxhash64("n", "least", "all").alias("holders")))
+    known = {"n": F.col("n"), "first": (F.col("least") == row).alias("first"), "holders": F.col("holders")}
     return (each.select(*ROW_KEY, "key").join(repeated, "key")
             .groupBy(*ROW_KEY)
-            .agg(F.collect_set(F.struct("key", "n", (F.col("first") == row).alias("first"))).alias("repeats")))
+            .agg(F.collect_set(F.struct("key", *(known[fact] for fact in facts))).alias("repeats")))
 
 
-def with_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The documents that have repeated keys, with those keys as arrays ``key``, ``n``, ``first``.
+def with_repeats(docs: DataFrame, keys_of: KEYS_OF, facts: Sequence[str]) -> DataFrame:
+    """The documents that have repeated keys, with arrays of these, ``key``, and of each of the ``facts``.
 
     All columns of ``docs`` are kept, so that a later join of the same documents can use the same shuffle.
     """
-    return (docs.join(repeats, ROW_KEY)
-            .select(*docs.columns, *(F.col(f"repeats.{c}").alias(c) for c in ("key", "n", "first"))))
+    return (docs.join(repeated_keys(docs, keys_of, facts), ROW_KEY)
+            .select(*docs.columns, *(F.col(f"repeats.{c}").alias(c) for c in ("key", *facts))))
 
 
 def covered(n_words: int, starts: list[int], ends: list[int], least: int = 1) -> np.ndarray:

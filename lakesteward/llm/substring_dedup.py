@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.llm.repeats import covered, repeated_keys, with_repeats
+from lakesteward.llm.repeats import covered, with_repeats
 from lakesteward.llm.text import ROW_KEY, gram_hashes, keyed, minimisers, sliding, texts, word_hashes
 
 # Strings that share a minimiser and are compared in one group; more are spread over buckets.
@@ -140,7 +140,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, gram: int = 8) ->
         grams = gram_hashes(word_hashes(text), gram)
         return grams[minimisers(grams, window - gram + 1)]
 
-    packed = with_repeats(docs, repeated_keys(docs, keys)).mapInArrow(
+    packed = with_repeats(docs, keys, ["n"]).mapInArrow(
         _pack(window, gram), "_id long, _hash long, key long, salt long, start int, words binary")
     found = (packed.repartition("key", "salt").sortWithinPartitions("key", "salt")
              .mapInArrow(_count(window), "_id long, _hash long, start int, end int, digest binary"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.llm.repeats import covered, repeated_keys, with_repeats
+from lakesteward.llm.repeats import covered, with_repeats
 from lakesteward.llm.text import ROW_KEY, gram_hashes, keyed, minimisers, stored, texts, word_hashes
 
 GRAM = 8
@@ -55,7 +55,11 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _mark(min_words: int):
-    """The matched suffixes of each text, with the words after and before their first words."""
+    """The matched suffixes of each text, with the words after and before their first words.
+
+    Neighbouring suffixes found in the same documents travel as one span, which is extended from
+    its last suffix to the right and from its first one to the left.
+    """
     prefix, reach = _lengths(min_words)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,16 +69,25 @@ def _mark(min_words: int):
             for i, text in enumerate(texts(batch)):
                 words = word_hashes(text)
                 at, keys = _suffixes(words, min_words)
-                first = dict(zip(batch.column("key")[i].as_py(), batch.column("first")[i].as_py()))
+                known = dict(zip(batch.column("key")[i].as_py(),
+                                 zip(batch.column("first")[i].as_py(), batch.column("holders")[i].as_py())))
                 codes = (words >> np.uint64(32)).astype(">u4")
-                seen: set[int] = set()
+                spans, seen, last = [], set(), None
                 for start, key in zip(at.tolist(), keys.view(np.int64).tolist()):
-                    if key in first:
-                        end = start + prefix
-                        own = (ids[i], hashes[i], start, end, not first[key] or key in seen)
+                    kind = None
+                    if key in known:
+                        first, holders = known[key]
+                        kind = (holders, not first or key in seen)
                         seen.add(key)
-                        rows.append((*own, 1, key, codes[end:end + reach].tobytes()))
-                        rows.append((*own, -1, key, codes[max(0, start - reach):start][::-1].tobytes()))
+                        if kind == last:
+                            spans[-1][1:3] = start + prefix, key
+                        else:
+                            spans.append([start, start + prefix, key, key, kind[1]])
+                    last = kind
+                for start, end, right, left, spare in spans:
+                    own = (ids[i], hashes[i], start, end, spare)
+                    rows.append((*own, 1, right, codes[end:end + reach].tobytes()))
+                    rows.append((*own, -1, left, codes[max(0, start - reach):start][::-1].tobytes()))
                 if len(rows) > 50_000:
                     yield _batch(rows)
                     rows = []
@@ -127,7 +140,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < 2 * GRAM:
         raise ValueError(f"min_words must be at least {2 * GRAM}")
-    matched = with_repeats(docs, repeated_keys(docs, lambda text: _suffixes(word_hashes(text), min_words)[1]))
+    matched = with_repeats(docs, lambda text: _suffixes(word_hashes(text), min_words)[1], ["first", "holders"])
     marks = matched.mapInArrow(_mark(min_words), _SPAN_DDL)
     spans = stored(marks.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).mapInArrow(_extend, _SPAN_DDL),
                    "passages")
