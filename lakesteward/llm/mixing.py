@@ -37,9 +37,21 @@ def _vector(words: np.ndarray) -> np.ndarray:
 
 
 def fit_topics(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Cluster at most ``sample`` documents, picked by a hash of their text, by the words they use."""
-    rows = docs.select("text").filter("text is not null").orderBy(F.xxhash64("text"), "text").limit(sample).collect()
-    points = np.array([_vector(word_hashes(r.text.encode())) for r in rows]).reshape(-1, FEATURES)
+    """Cluster at most ``sample`` different texts, those with the least hashes, by the words they use.
+
+    Texts stay in their tasks: word vectors of about twice the sample reach the driver at most.
+    """
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = pa.array([_vector(word_hashes(text)) for text in texts(batch)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), points], names=["hash", "point"])
+
+    share = min(1.0, 2 * sample / max(docs.count(), 1))
+    low = min(int((2 * share - 1) * 2.0 ** 63), (1 << 63) - 1)
+    rows = (docs.filter("text is not null").select("text", F.xxhash64("text").alias("hash"))
+            .filter(F.col("hash") <= low).dropDuplicates(["hash"])
+            .mapInArrow(vectors, "hash long, point array<double>").orderBy("hash").limit(sample).collect())
+    points = np.array([r.point for r in rows]).reshape(-1, FEATURES)
     if len(points) <= TOPICS:
         return np.zeros((1, FEATURES))
     centres = points[:TOPICS]
