@@ -63,16 +63,18 @@ def archive_prefix_for(as_of: datetime, prefix: str = policy.ARCHIVE_PREFIX) ->
 
 def archive_plan(new: DataFrame, listing: DataFrame, as_of: datetime,
                  prefix: str = policy.ARCHIVE_PREFIX) -> DataFrame:
-    """Where each new file goes: src (its real name), dst (dated archive + file name), collision.
+    """Where each new file goes: src (its real name), dst (dated archive + file name), collision
+    and file_hash.
 
     A destination collides when two files share it or when it already names a lake object;
     colliding files are left where they are rather than overwriting anything.
     """
     plan = new.select(F.col("name").alias("src"),
                       F.concat(F.lit(archive_prefix_for(as_of, prefix)), F.col("file_name"))
-                      .alias("dst"))
+                      .alias("dst"), "file_hash")
     shared = plan.groupBy("dst").agg(F.count(F.lit(1)).alias("_claims"))
     taken = listing.select(F.col("name").alias("dst")).distinct() \
         .withColumn("_taken", F.lit(True))
     return plan.join(shared, "dst").join(taken, "dst", "left").select(
-        "src", "dst", ((F.col("_claims") > 1) | F.col("_taken").isNotNull()).alias("collision"))
+        "src", "dst", ((F.col("_claims") > 1) | F.col("_taken").isNotNull()).alias("collision"),
+        "file_hash")

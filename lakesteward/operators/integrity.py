@@ -204,3 +204,36 @@ def duplicate_content_members(objects: DataFrame) -> DataFrame:
     return hashed.select("file_hash", "name").join(groups, "file_hash").select(
         "file_hash", "name", "copies",
         ((F.col("copies") - 1) * F.col("_len")).cast("long").alias("wasted_bytes"))
+
+
+def reconcile_reports(objects: DataFrame, ledger: DataFrame, metrics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per report hash: objects, ledger_entries, metric_tables and the next_step still missing.
+
+    Reports are PDF contents of the lake, ledger entries and hashes of metric rows. Each source is
+    counted per hash before they are put together.
+    """
+    zero = F.lit(0).cast("long")
+
+    def part(rows: DataFrame, file_hash: Column, **counts: Column) -> DataFrame:
+        names = ("objects", "pdfs", "ledger_entries", "metric_tables")
+        return rows.select(file_hash.alias("file_hash"), *(counts.get(n, zero).cast("long").alias(n) for n in names))
+
+    one = F.lit(1)
+    parts = [part(objects, sha256_hex("content"), objects=one, pdfs=F.lower("name").endswith(".pdf").cast("int")),
+             part(ledger, F.col("file_hash"), ledger_entries=one)]
+    parts += [part(df.select("Hash").distinct(), F.col("Hash"), metric_tables=one) for df in metrics.values()]
+    step = F.when(F.col("objects") == 0, "find_source").when(F.col("ledger_entries") == 0, "ingest") \
+        .when(F.col("metric_tables") == 0, "extract").otherwise("none")
+    return union_all(parts).where("file_hash is not null").groupBy("file_hash") \
+        .agg(*(F.sum(c).alias(c) for c in ("objects", "pdfs", "ledger_entries", "metric_tables"))) \
+        .where("pdfs + ledger_entries + metric_tables > 0").drop("pdfs").withColumn("next_step", step)
+
+
+def listing_drift(manifest: DataFrame, store: DataFrame) -> DataFrame:
+    """Objects on which the lake's manifest and the store's own listing differ, and how."""
+    sides = [df.select("name", F.col("size").alias(f"{side}_size"), F.col("time_created").alias(f"{side}_time"),
+                       F.lit(True).alias(side)) for side, df in (("manifest", manifest), ("store", store))]
+    same = F.col("manifest_size").eqNullSafe(F.col("store_size")) & F.col("manifest_time").eqNullSafe(F.col("store_time"))
+    drift = F.when(F.col("store").isNull(), "gone").when(F.col("manifest").isNull(), "unlisted").when(~same, "changed")
+    return sides[0].join(sides[1], "name", "full").withColumn("drift", drift).where("drift is not null") \
+        .select("name", "drift", "manifest_size", "store_size", "manifest_time", "store_time")

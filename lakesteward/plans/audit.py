@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward import policy
-from lakesteward.operators import ingest, integrity
+from lakesteward.operators import companies, ingest, integrity
 from lakesteward.plans import warehouse as wh
 
 AS_OF = policy.EXAMPLE_AS_OF
@@ -70,3 +70,25 @@ def repairable_metric_hashes(spark: SparkSession, folder: str) -> DataFrame:
     known = integrity.content_hashes(wh.lake_manifest(spark, folder)) \
         .unionByName(ingest.known_hashes(wh.ledger(spark, folder)))
     return integrity.repairable_metric_hashes(wh.metric_tables(spark, folder), known)
+
+
+def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """For every report in lake, ledger or warehouse, which step of the flow is still missing."""
+    return integrity.reconcile_reports(wh.lake_manifest(spark, folder), wh.ledger(spark, folder),
+                                       wh.metric_tables(spark, folder))
+
+
+def lake_listing_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects that the manifest and the store's listing describe differently, or only one has."""
+    return integrity.listing_drift(wh.lake_manifest(spark, folder), wh.load(spark, folder, "store_listing"))
+
+
+def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly figures of each company from all its reports, with the change in emissions."""
+    return companies.company_scorecard(wh.load(spark, folder, "companies"), wh.load(spark, folder, "fiscal_years"),
+                                       wh.load_many(spark, folder, companies.SCORECARD))
+
+
+def conflicting_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Company years for which different reports give different emissions."""
+    return companies.conflicting_emissions(wh.load(spark, folder, "fiscal_years"), wh.load(spark, folder, "env_metrics"))

@@ -78,9 +78,17 @@ def classify_tables(spark: SparkSession, folder: str,
                     names: Sequence[str] = policy.WAREHOUSE_TABLES,
                     classification: Mapping[str, str] | None = None) -> DataFrame:
     """Sensitivity class of each warehouse table by exact name."""
-    present = [n for n in names if tables.table_exists(wh.table_path(folder, n))]
-    frame = spark.createDataFrame([(n,) for n in present], "name string")
-    return gov.classify_tables(frame, gov.policy_frame(spark, classification))
+    return gov.classify_tables(profile_tables(spark, folder, names), gov.policy_frame(spark, classification)) \
+        .select("name", "classification")
+
+
+def discover_tables(spark: SparkSession, folder: str, descriptions: Mapping[str, str] | None = None,
+                    classification: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows, fields, class and description of every table that the warehouse folder holds."""
+    frames = wh.load_many(spark, folder, wh.table_names(folder))
+    stats = {n: (*wh.storage_stats(wh.table_path(folder, n))[:2], (descriptions or {}).get(n, "")) for n in frames}
+    return gov.classify_tables(gov.profile_tables(frames, stats), gov.policy_frame(spark, classification)) \
+        .select("name", "row_count", "schema_fields", "classification", "description")
 
 
 def catalog_entries(spark: SparkSession, folder: str, as_of: datetime = AS_OF,

@@ -66,8 +66,11 @@ def audit_rows(spark: SparkSession, folder: str, collection: str = COLLECTION,
 
 def archive_plan(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """src, dst and collision of each new file in the dated archive."""
+    out = fresh_run_dir(spark, "archive-plan")
+    tables.replace_table(new_objects(spark, folder), f"{out}/new_files", NEW_FILE)  # contents are hashed once
+    new = tables.read_table(spark, f"{out}/new_files", NEW_FILE)
     listing = wh.lake_manifest(spark, folder).select("name")
-    return ingest.archive_plan(new_objects(spark, folder), listing, as_of)
+    return ingest.archive_plan(new, listing, as_of).drop("file_hash")
 
 
 def append_ledger(spark: SparkSession, new: DataFrame, ledger_path: str,
@@ -82,6 +85,35 @@ def append_ledger(spark: SparkSession, new: DataFrame, ledger_path: str,
     tables.append_table(rows, ledger_path, LEDGER)
 
 
+def record_new_files(spark: SparkSession, lake_root: str, ledger_path: str, run_dir: str,
+                     collection: str = COLLECTION, as_of: datetime = AS_OF,
+                     prefix: str = policy.INCOMING_PREFIX, suffix: str = policy.REPORT_SUFFIX) -> DataFrame:
+    """Find the new files of a lake, plan their archiving and record them in the ledger.
+
+    The new files and the plan are written to ``run_dir`` before the ledger changes, so that a run
+    which stops at any later point can be finished from there.
+    """
+    # Names are filtered on the listing, so only candidate files are read.
+    listing = ingest.select_incoming(list_files(spark, lake_root, prefix), prefix, suffix)
+    candidates = read_objects(listing, lake_root)
+    ledger = tables.read_table(spark, ledger_path, LEDGER, missing_ok=True)
+    found = ingest.new_objects(ingest.fingerprint_objects(candidates), ledger)
+    tables.replace_table(found, f"{run_dir}/new_files", NEW_FILE)
+    new = tables.read_table(spark, f"{run_dir}/new_files", NEW_FILE)
+    if not new.isEmpty():
+        taken = list_files(spark, lake_root, archive_prefix_for(as_of)).select("name")
+        tables.replace_table(ingest.archive_plan(new, taken, as_of), f"{run_dir}/archive_plan")
+        append_ledger(spark, new, ledger_path, collection, as_of)
+    return new
+
+
+def archive_files(spark: SparkSession, lake_root: str, run_dir: str) -> DataFrame:
+    """Move the files of a run's archive plan; returns the status of each, kept in ``run_dir``."""
+    plan = tables.read_table(spark, f"{run_dir}/archive_plan")
+    tables.replace_table(move_objects(plan, lake_root), f"{run_dir}/archive_status")
+    return tables.read_table(spark, f"{run_dir}/archive_status")
+
+
 def run_ingestion(spark: SparkSession, lake_root: str, ledger_path: str,
                   collection: str = COLLECTION, as_of: datetime = AS_OF,
                   run_dir: str | None = None, prefix: str = policy.INCOMING_PREFIX,
@@ -89,31 +121,36 @@ def run_ingestion(spark: SparkSession, lake_root: str, ledger_path: str,
     """The batch ingestion job over a lake of files; returns the new files (name, file_name,
     file_hash).
 
-    Steps: list the incoming objects, read and hash the candidates on the executors; anti-join with the ledger
-    (a missing ledger is empty, an unreadable one fails); write the new files to the run folder,
-    so that later steps do not see the ledger they change; stop if there are none; append their
-    ledger rows; plan the dated archive and move each file, with a status row per file that the
-    run folder keeps. Known files stay where they are.
+    Incoming files whose bytes the ledger does not know (a missing ledger is empty, an unreadable
+    one fails) are recorded there and moved to the dated archive. Known files stay where they are.
+    A run that stopped is finished by ``recover_ingestion`` with the same ``run_dir``.
     """
     out = run_dir or fresh_run_dir(spark, "ingestion")
-    # Names are filtered on the listing, so only candidate files are read.
-    listing = ingest.select_incoming(list_files(spark, lake_root, prefix), prefix, suffix)
-    candidates = read_objects(listing, lake_root)
-    ledger = tables.read_table(spark, ledger_path, LEDGER, missing_ok=True)
-    found = ingest.new_objects(ingest.fingerprint_objects(candidates), ledger)
-    tables.replace_table(found, f"{out}/new_files", NEW_FILE)
-    new = tables.read_table(spark, f"{out}/new_files", NEW_FILE)
-    if new.isEmpty():
-        return new
-    append_ledger(spark, new, ledger_path, collection, as_of)
-    archive = archive_prefix_for(as_of)
-    taken = list_files(spark, lake_root, archive).select("name")
-    tables.replace_table(ingest.archive_plan(new, taken, as_of), f"{out}/archive_plan")
-    plan = tables.read_table(spark, f"{out}/archive_plan")
-    tables.replace_table(move_objects(plan, lake_root), f"{out}/archive_status")
+    new = record_new_files(spark, lake_root, ledger_path, out, collection, as_of, prefix, suffix)
+    if not new.isEmpty():
+        archive_files(spark, lake_root, out)
     return new
 
 
+def recover_ingestion(spark: SparkSession, lake_root: str, ledger_path: str, run_dir: str,
+                      collection: str = COLLECTION, as_of: datetime = AS_OF) -> DataFrame:
+    """Finish a run that stopped after planning: src, dst, status and ledger_rows of each file.
+
+    Files that the ledger lacks are recorded, files that were not moved go where the stopped run
+    had planned. ``ledger_rows`` counts the ledger's rows with the file's name and hash.
+    """
+    new = tables.read_table(spark, f"{run_dir}/new_files", NEW_FILE)
+    unrecorded = ingest.new_objects(new, tables.read_table(spark, ledger_path, LEDGER, missing_ok=True))
+    if not unrecorded.isEmpty():
+        append_ledger(spark, unrecorded, ledger_path, collection, as_of)
+    status = archive_files(spark, lake_root, run_dir)
+    recorded = tables.read_table(spark, ledger_path, LEDGER).groupBy("file_name", "file_hash") \
+        .agg(F.count("*").alias("ledger_rows"))
+    return status.join(new.withColumnRenamed("name", "src"), "src") \
+        .join(recorded, ["file_name", "file_hash"], "left") \
+        .select("src", "dst", "status", F.coalesce("ledger_rows", F.lit(0)).alias("ledger_rows"))
+
+
 def initial_ingestion(spark: SparkSession, lake_root: str, ledger_path: str,
                       collection: str = COLLECTION, as_of: datetime = AS_OF,
                       run_dir: str | None = None) -> DataFrame:

@@ -72,3 +72,9 @@ def per_table(work: Callable[[str], T], names: Iterable[str], workers: int = 8
         for name, result in zip(names, pool.map(attempt, names)):
             results[name] = result
     return results
+
+
+def table_names(folder: str) -> list[str]:
+    """The names of all tables that a warehouse folder holds."""
+    names = (entry.base_name for entry in tables.storage.children(folder))
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet") and n[0] not in "_.")

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesteward.schemas import LAKE_OBJECT, OBJECT_LISTING
+from lakesteward.session import fresh_run_dir
+from lakesteward.sources.files import spread
 from lakesteward.sources.storage import filesystem
 
 _LISTING_ARROW = pa.schema([("name", pa.string()), ("size", pa.int64()),
@@ -42,64 +44,41 @@ def list_objects(manifest: DataFrame, prefix: str = "") -> DataFrame:
         .select(*[F.col(f.name).cast(f.dataType) for f in OBJECT_LISTING])
 
 
-def _lister(root: str, recursive: bool):
+def _lister(root: str):
+    """List the direct entries of each given folder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)
         for batch in batches:
-            for rel in batch.column("path").to_pylist():
-                start = f"{base}/{rel}".rstrip("/") if rel else base
-                infos = fs.get_file_info(pafs.FileSelector(start, allow_not_found=True,
-                                                           recursive=recursive))
-                rows = {"name": [], "size": [], "time_created": [], "is_dir": []}
-                for info in infos:
-                    if info.type not in (pafs.FileType.File, pafs.FileType.Directory):
-                        continue
-                    is_dir = info.type == pafs.FileType.Directory
-                    if recursive and is_dir:
-                        continue
-                    rows["name"].append(info.path[len(base):].lstrip("/"))
-                    rows["size"].append(None if is_dir else info.size)
-                    rows["time_created"].append(info.mtime)
-                    rows["is_dir"].append(is_dir)
-                    if len(rows["name"]) >= 65536:
-                        yield pa.RecordBatch.from_pydict(rows, schema=_LISTING_ARROW)
-                        rows = {k: [] for k in rows}
-                if rows["name"]:
-                    yield pa.RecordBatch.from_pydict(rows, schema=_LISTING_ARROW)
-    return run
-
-
-def _expander(root: str, prefix: str):
-    """Pass file rows through; replace each folder that can hold the prefix by its files."""
-    deep = _lister(root, recursive=True)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_dir = batch.column("is_dir").to_pylist()
-            names = batch.column("name").to_pylist()
-            files = [i for i, d in enumerate(is_dir) if not d]
-            if files:
-                yield batch.take(pa.array(files))
-            wanted = [n for n, d in zip(names, is_dir) if d and (
-                not prefix or f"{n}/".startswith(prefix) or prefix.startswith(f"{n}/"))]
-            if wanted:
-                yield from deep(iter([pa.RecordBatch.from_pydict({"path": wanted})]))
+            for folder in batch.column("name").to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
+                for at in range(0, len(found), 65536):
+                    rows = [{"name": info.path[len(base):].lstrip("/"), "time_created": info.mtime,
+                             "size": info.size, "is_dir": info.type == pafs.FileType.Directory}
+                            for info in found[at:at + 65536]
+                            if info.type in (pafs.FileType.File, pafs.FileType.Directory)]
+                    yield pa.RecordBatch.from_pylist(rows, schema=_LISTING_ARROW)
     return run
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """List every file under ``root`` whose relative name starts with ``prefix``, at any depth.
 
-    One task lists the folder that holds the prefix; its entries are spread over tasks, and
-    each sub-folder is listed recursively by the task that holds it. Hidden and empty files are
-    included; time_created is the modification time the store reports.
+    Folders are listed level by level, each by itself, with the folders of a level spread over
+    all cores. The listing is written to the shared folder, so it stays as it was found. Hidden
+    and empty files are included; time_created is the modification time the store reports.
     """
+    out = fresh_run_dir(spark, "listing")
     start = prefix.rsplit("/", 1)[0] if "/" in prefix else ""
-    seed = spark.range(1).select(F.lit(start).alias("path"))
-    level = seed.mapInArrow(_lister(root, recursive=False), _LISTING_DDL)
-    files = level.repartition(F.col("name")).mapInArrow(_expander(root, prefix), _LISTING_DDL)
-    return files.where(_starts_with(F.col("name"), prefix)) \
-        .select(*[F.col(f.name) for f in OBJECT_LISTING])
+    folders, levels = spark.range(1).select(F.lit(start).alias("name")), []
+    while not levels or not folders.isEmpty():
+        path = f"{out}/level{len(levels)}"
+        spread(folders, "name").mapInArrow(_lister(root), _LISTING_DDL).write.parquet(path)
+        levels.append(path)
+        within = F.concat("name", F.lit("/"))
+        folders = spark.read.schema(_LISTING_DDL).parquet(path).where("is_dir") \
+            .where(_starts_with(within, prefix) | F.lit(prefix).startswith(within)).select("name")
+    return spark.read.schema(_LISTING_DDL).parquet(*levels).where("not is_dir") \
+        .where(_starts_with(F.col("name"), prefix)).select(*[F.col(f.name) for f in OBJECT_LISTING])
 
 
 def _reader(root: str):
@@ -128,7 +107,7 @@ def _reader(root: str):
 def read_objects(listing: DataFrame, root: str) -> DataFrame:
     """Read the bytes of listed objects; size becomes the byte length actually read."""
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LAKE_OBJECT)
-    return listing.select("name", "time_created").repartition(F.col("name")) \
+    return spread(listing.select("name", "time_created"), "name") \
         .mapInArrow(_reader(root), ddl)
 
 

@@ -295,3 +295,34 @@ def test_validation_writes_clean_and_unchanged_quarantined_rows(spark, scratch):
     bad = tables.read_table(spark, f"{out}/quarantine/env_metrics")
     assert bad.columns == ["table_name", "reasons", "Hash", "Year", "v"]
     assert sorted(r.v for r in bad.collect()) == [2.0, 3.0]
+
+
+def test_moves_finish_interrupted_copies_and_refuse_other_bytes_and_outside_names(spark, scratch):
+    root = f"{scratch}/lake"
+    write_lake(root, {"in/a": b"a", "out/a": b"a", "in/b": b"b", "out/b": b"other", "out/c": b"other", "out/d": b"d"})
+    write_lake(scratch, {"outside": b"x"})
+    rows = [(f"in/{n}", f"out/{n}", False, sha(n.encode())) for n in "abcd"] + [("../outside", "out/x", False, None)]
+    plan = spark.createDataFrame(rows, "src string, dst string, collision boolean, file_hash string")
+    got = {r.src: r.status for r in move_objects(plan, root).collect()}
+    assert got == {"in/a": "moved", "in/b": "error", "in/c": "error", "in/d": "moved", "../outside": "error"}
+    left = {r.name for r in list_files(spark, root).collect()}
+    assert left == {"out/a", "in/b", "out/b", "out/c", "out/d"} and os.path.exists(f"{scratch}/outside")
+
+
+def test_a_stopped_ingestion_is_finished_once(spark, scratch):
+    root, ledger, run = f"{scratch}/lake", f"{scratch}/ledger", f"{scratch}/run"
+    write_lake(root, {f"incoming/{n}.pdf": n.encode() for n in "abc"})
+    ingestion.record_new_files(spark, root, ledger, run, as_of=AS_OF)
+    plan = spark.read.parquet(f"{run}/archive_plan/v000001")
+    move_objects(plan.filter("src = 'incoming/a.pdf'"), root).collect()
+    for _ in range(2):
+        got = ingestion.recover_ingestion(spark, root, ledger, run, as_of=AS_OF + timedelta(days=1)).collect()
+        assert [(r.status, r.ledger_rows) for r in got] == [("moved", 1)] * 3
+    assert {r.name for r in list_files(spark, root).collect()} == {r.dst for r in plan.collect()}
+
+
+def test_new_tables_are_discovered_as_unknown(spark, scratch):
+    for name in ("env_metrics", "draft"):
+        tables.replace_table(spark.range(3), f"{scratch}/{name}.parquet")
+    got = governance.discover_tables(spark, scratch, {"env_metrics": "text"}).collect()
+    assert sorted(map(tuple, got)) == [("draft", 3, 1, "UNKNOWN", ""), ("env_metrics", 3, 1, "PUBLIC", "text")]

@@ -42,6 +42,10 @@ QUERIES = {
     "inventory_by_company": governance.inventory_by_company,
     "collection_name_variants": audit.collection_name_variants,
     "repairable_metric_hashes": audit.repairable_metric_hashes,
+    "reconcile_reports": audit.reconcile_reports,
+    "lake_listing_drift": audit.lake_listing_drift,
+    "company_scorecard": audit.company_scorecard,
+    "conflicting_emissions": audit.conflicting_emissions,
     "check_freshness": maintenance.check_freshness,
     "check_not_null": maintenance.check_not_null,
     "check_not_null_all": maintenance.check_not_null_all,
