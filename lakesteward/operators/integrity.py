@@ -20,22 +20,31 @@ def content_hashes(objects: DataFrame) -> DataFrame:
     return objects.select(sha256_hex("content").alias("file_hash")).distinct()
 
 
-def duplicate_content_groups(objects: DataFrame) -> DataFrame:
+def content_digests(objects: DataFrame) -> DataFrame:
+    """name, file_hash and length of every object: what finding copies needs of its bytes."""
+    return objects.select("name", sha256_hex("content").alias("file_hash"),
+                          F.octet_length("content").cast("long").alias("length"))
+
+
+def _repeated_contents(digests: DataFrame) -> DataFrame:
+    """Per content of two or more objects: _hash, copies and wasted_bytes ((copies - 1) x length)."""
+    return digests.groupBy(F.col("file_hash").alias("_hash")) \
+        .agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("_length")) \
+        .where(F.col("copies") >= 2) \
+        .select("_hash", "copies", ((F.col("copies") - 1) * F.col("_length")).alias("wasted_bytes"))
+
+
+def duplicate_content_groups(digests: DataFrame) -> DataFrame:
     """Groups of two or more objects with identical bytes: file_hash, copies, names (sorted
-    ascending), wasted_bytes ((copies - 1) x the byte length).
+    ascending) and wasted_bytes. Objects without content form a group of their own.
 
-    Counts and sizes are aggregated first; only objects of repeated contents are then gathered
-    into their group's name list.
+    Takes :func:`content_digests`. Only names of repeated contents are gathered.
     """
-    hashed = objects.select("name", sha256_hex("content").alias("file_hash"),
-                            F.octet_length("content").alias("_len"))
-    return hashed.groupBy("file_hash").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.array_sort(F.collect_list("name")).alias("names"),
-        F.max("_len").cast("long").alias("_len")) \
-        .where(F.col("copies") >= 2) \
-        .select("file_hash", "copies", "names",
-                ((F.col("copies") - 1) * F.col("_len")).cast("long").alias("wasted_bytes"))
+    repeated = _repeated_contents(digests)
+    return digests.join(repeated, F.col("file_hash").eqNullSafe(F.col("_hash"))) \
+        .groupBy("file_hash", "copies", "wasted_bytes") \
+        .agg(F.array_sort(F.collect_list("name")).alias("names")) \
+        .select("file_hash", "copies", "names", "wasted_bytes")
 
 
 def ledger_repeat_hashes(ledger: DataFrame) -> DataFrame:
@@ -192,18 +201,12 @@ def repairable_metric_hashes(tables: Mapping[str, DataFrame], known: DataFrame,
     return union_all(parts)
 
 
-def duplicate_content_members(objects: DataFrame) -> DataFrame:
-    """One row per object whose bytes are stored more than once: file_hash, name, copies and
+def duplicate_content_members(digests: DataFrame) -> DataFrame:
+    """One row per object (of :func:`content_digests`) whose bytes are stored more than once: file_hash, name, copies and
     the group's wasted_bytes. The exploded form of duplicate_content_groups: every row stays
     small however many copies a content has, and group sizes come from a map-side aggregate."""
-    hashed = objects.select("name", sha256_hex("content").alias("file_hash"),
-                            F.octet_length("content").alias("_len"))
-    groups = hashed.groupBy("file_hash").agg(F.count(F.lit(1)).alias("copies"),
-                                             F.max("_len").cast("long").alias("_len")) \
-        .where(F.col("copies") >= 2)
-    return hashed.select("file_hash", "name").join(groups, "file_hash").select(
-        "file_hash", "name", "copies",
-        ((F.col("copies") - 1) * F.col("_len")).cast("long").alias("wasted_bytes"))
+    return digests.join(_repeated_contents(digests), F.col("file_hash") == F.col("_hash")) \
+        .select("file_hash", "name", "copies", "wasted_bytes")
 
 
 def reconcile_reports(objects: DataFrame, ledger: DataFrame, metrics: Mapping[str, DataFrame]) -> DataFrame:

@@ -58,6 +58,12 @@ def duplicate_counts(df: DataFrame, key: str = "Hash") -> DataFrame:
         .select(F.coalesce("rows", F.lit(0)).alias("rows"), "keys", "distinct_rows")
 
 
+def key_duplicates(df: DataFrame, key: str = "Hash") -> DataFrame:
+    """One row: rows and duplicates_found (rows minus distinct non-null keys), from the key column alone."""
+    rows = F.count(F.lit(1))
+    return df.agg(rows.alias("rows"), (rows - F.count_distinct(key)).alias("duplicates_found"))
+
+
 def duplicate_report(tables: Mapping[str, DataFrame], key: str = "Hash",
                      errors: Mapping[str, str] | None = None) -> DataFrame:
     """Per table: table_name, duplicates_found, rows_removed, status ('ok' or 'error')."""
@@ -105,13 +111,10 @@ def split_metric_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, tagged.where(F.size("reasons") > 0)
 
 
-def validation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and reason with at least one row: bad_rows (a row counts under each reason)."""
-    parts = [df.select(F.explode(quarantine_reasons()).alias("reason"))
-             .groupBy("reason").agg(F.count(F.lit(1)).alias("bad_rows"))
-             .select(F.lit(name).alias("table_name"), "reason", "bad_rows")
-             for name, df in tables.items()]
-    return union_all(parts)
+def validation_counts(quarantined: DataFrame) -> DataFrame:
+    """Per table_name and reason of quarantined rows: bad_rows (a row counts under each reason)."""
+    return quarantined.select("table_name", F.explode("reasons").alias("reason")) \
+        .groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("bad_rows"))
 
 
 def _is_numeric(df: DataFrame, col: str) -> bool:

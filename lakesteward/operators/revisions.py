@@ -45,17 +45,25 @@ def rank_revisions(df: DataFrame, keys: Sequence[str] = KEYS, order_by: Sequence
     return skew_safe_row_number(df.select(*cols), keys, [(c, True) for c in order_by])
 
 
-def newest_two(df: DataFrame, keys: Sequence[str] = KEYS, order_by: Sequence[str] = ORDER,
-               values: Sequence[str] = (VALUE,)) -> DataFrame:
-    """Per non-null key: ``_revisions_seen`` (1 or 2) and, per value, ``<v>__new`` and ``<v>__old``.
+def newest_rows(df: DataFrame, keys: Sequence[str] = KEYS, order_by: Sequence[str] = ORDER,
+                values: Sequence[str] = (VALUE,)) -> DataFrame:
+    """The newest two rows of each non-null key, numbered by ``_rn``.
 
     ``row_number() <= 2`` is planned as a window group limit: each task keeps the newest two rows
     of every key before the shuffle, so a key with millions of revisions moves two rows per task.
-    The aggregate that follows reuses the window's partitioning and adds no shuffle.
     """
-    top = _keyed(df, keys).select(*keys, *values, *order_by) \
+    return _keyed(df, keys).select(*keys, *values, *order_by) \
         .withColumn("_rn", F.row_number().over(_newest_first(keys, order_by))) \
         .where(F.col("_rn") <= 2)
+
+
+def newest_two(df: DataFrame, keys: Sequence[str] = KEYS, order_by: Sequence[str] = ORDER,
+               values: Sequence[str] = (VALUE,)) -> DataFrame:
+    """Per non-null key: ``_revisions_seen`` (1 or 2) and, per value, ``<v>__new`` and ``<v>__old``.
+
+    The aggregate reuses the partitioning of :func:`newest_rows` and adds no shuffle.
+    """
+    top = newest_rows(df, keys, order_by, values)
     aggs = [F.count(F.lit(1)).alias("_revisions_seen")]
     for v in values:
         aggs.append(F.min_by(v, "_rn").alias(f"{v}__new"))

@@ -61,9 +61,16 @@ def inventory_by_company(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.inventory_by_company(wh.lake_manifest(spark, folder))
 
 
+def _content_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, hash and length of each lake object, stored so that contents are read once."""
+    path = f"{fresh_run_dir(spark, 'digests')}/digests"
+    tables.replace_table(integrity.content_digests(wh.lake_manifest(spark, folder)), path)
+    return tables.read_table(spark, path)
+
+
 def duplicate_content_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of lake objects holding identical bytes under different names."""
-    return integrity.duplicate_content_groups(wh.lake_manifest(spark, folder))
+    return integrity.duplicate_content_groups(_content_digests(spark, folder))
 
 
 def profile_tables(spark: SparkSession, folder: str,
@@ -188,4 +195,4 @@ def governance_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 
 def duplicate_content_members(spark: SparkSession, folder: str) -> DataFrame:
     """Every lake object whose bytes are stored more than once, one row each."""
-    return integrity.duplicate_content_members(wh.lake_manifest(spark, folder))
+    return integrity.duplicate_content_members(_content_digests(spark, folder))

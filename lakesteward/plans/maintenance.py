@@ -3,7 +3,7 @@ detection, type 1 and type 2 updates, and one run-log row."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,12 @@ def duplicate_report(spark: SparkSession, folder: str,
         rows, "table_name string, duplicates_found bigint, rows_removed bigint, status string")
 
 
+def _key_duplicates(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, int]:
+    """The rows beyond one per report hash of each table that can be read."""
+    found = wh.per_table(lambda name: quality.key_duplicates(wh.load(spark, folder, name)).first(), names)
+    return {name: row["duplicates_found"] for name, row in found.items() if not isinstance(row, BaseException)}
+
+
 def dedup_rows(spark: SparkSession, folder: str, name: str = "env_metrics") -> DataFrame:
     """The environmental metrics without whole-row copies."""
     return quality.dedup_rows(wh.load(spark, folder, name))
@@ -90,7 +96,8 @@ def validate_metric_rows(spark: SparkSession, folder: str, output: str | None =
     failed = [n for n, r in wh.per_table(split, frames).items() if isinstance(r, BaseException)]
     if failed:
         raise RuntimeError(f"validation could not write {', '.join(failed)}")
-    return quality.validation_counts(frames)
+    return quality.validation_counts(tables.union_all(
+        tables.read_table(spark, f"{out}/quarantine/{name}").select("table_name", "reasons") for name in frames))
 
 
 def snapshot_tables(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
@@ -244,11 +251,11 @@ def dedup_warehouse(spark: SparkSession, warehouse_root: str,
     def one(name: str) -> tuple[int, int, bool]:
         path = wh.table_path(warehouse_root, name)
         df = tables.read_table(spark, path)
-        counts = quality.duplicate_counts(df).first()
-        rewrite = counts["rows"] - counts["keys"] > 0
+        counts = quality.key_duplicates(df).first()
+        rewrite = counts["duplicates_found"] > 0
         if rewrite:
             tables.replace_table(quality.dedup_rows(df), path)
-        return int(counts["rows"]), tables.read_table(spark, path).count(), bool(rewrite)
+        return counts["rows"], tables.read_table(spark, path).count(), rewrite
 
     done = wh.per_table(one, names)
     rows = [(n, None, None, False) if isinstance(done[n], BaseException) else (n, *done[n])
@@ -260,7 +267,8 @@ def dedup_warehouse(spark: SparkSession, warehouse_root: str,
 def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime = AS_OF,
                     names: Sequence[str] = policy.METRIC_TABLES,
                     fiscal_years: str = "fiscal_years", env: str = "env_metrics",
-                    ledger: str = "hash_ledger", history: str = "dim_collection_history",
+                    ledger: str | Mapping[str, str] = "hash_ledger",
+                    history: str = "dim_collection_history",
                     log: str = "maintenance_log", snapshot_root: str | None = None
                     ) -> DataFrame:
     """The maintenance job over a warehouse folder; returns the log row as appended.
@@ -269,7 +277,8 @@ def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime =
     row says 'failed'. Otherwise: tables with duplicates are rewritten without whole-row copies,
     each table is snapshotted (after deduplication, before type 1 updates), revisions of the
     environmental metrics are detected and applied as a type 1 rewrite, and the collection
-    history gets its type 2 refresh. The log row is appended in every case; a failing step is
+    history gets its type 2 refresh from ``ledger``: one table with a company column, or a table
+    for each company. The log row is appended in every case; a failing step is
     recorded as 'failed' and then raised.
     """
     log_path = wh.table_path(warehouse_root, log)
@@ -283,10 +292,9 @@ def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime =
     totals = {"dups": 0, "changes": 0, "applied": 0, "snaps": 0}
     failure = None
     try:
-        report = duplicate_report(spark, warehouse_root, names).collect()
-        totals["dups"] = sum(r["duplicates_found"] or 0 for r in report)
-        with_copies = [r["table_name"] for r in report
-                       if r["status"] == "ok" and r["duplicates_found"] > 0]
+        duplicates = _key_duplicates(spark, warehouse_root, names)
+        totals["dups"] = sum(duplicates.values())
+        with_copies = [name for name, found in duplicates.items() if found]
 
         def dedup(name: str) -> bool:
             path = wh.table_path(warehouse_root, name)
@@ -303,8 +311,9 @@ def run_maintenance(spark: SparkSession, warehouse_root: str, as_of: datetime =
             raise RuntimeError("not every table could be snapshotted")
         totals["applied"] = apply_type1(spark, warehouse_root, as_of, env)
         totals["changes"] = totals["applied"]
-        rollup = hist.collection_rollup(hist.union_ledgers(wh.ledger(spark, warehouse_root,
-                                                                     ledger)))
+        ledgers = wh.ledger(spark, warehouse_root, ledger) if isinstance(ledger, str) else {
+            company: wh.ledger(spark, warehouse_root, name) for company, name in ledger.items()}
+        rollup = hist.collection_rollup(hist.union_ledgers(ledgers))
         refresh_history(spark, wh.table_path(warehouse_root, history), rollup, as_of)
     except Exception as exc:
         failure = exc
@@ -328,7 +337,7 @@ def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_O
     out = output or fresh_run_dir(spark, "maintenance")
     dups, changes, snaps, failure = 0, 0, 0, None
     try:
-        dups = duplicate_report(spark, folder, names).agg(F.sum("duplicates_found")).first()[0]
+        dups = sum(_key_duplicates(spark, folder, names).values())
         load = lambda name: quality.dedup_rows(wh.load(spark, folder, name))
         changes = revisions.detect_revisions(load("env_metrics")).count()
         snaps = _take_snapshots(spark, load, names, as_of, f"{out}/snapshots") \
@@ -337,7 +346,7 @@ def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_O
             raise RuntimeError("not every table could be snapshotted")
     except Exception as exc:
         failure = exc
-    row = log_row(spark, as_of, dups or 0, changes, changes, snaps, len(names),
+    row = log_row(spark, as_of, dups, changes, changes, snaps, len(names),
                   failed=failure is not None)
     tables.append_table(row, f"{out}/maintenance_log", MAINTENANCE_LOG)
     if failure is not None:

@@ -48,9 +48,9 @@ def streaming_revisions(spark: SparkSession, folder: str, run_dir: str | None =
     out = run_dir or fresh_run_dir(spark, "revision-stream")
     source = wh.table_path(folder, "env_metrics")
     schema = spark.read.parquet(source).schema
-    start_revisions(spark, source, schema, f"{out}/verdicts",
+    start_revisions(spark, source, schema, f"{out}/newest",
                     f"{out}/checkpoint").awaitTermination()
-    return current_revisions(spark, f"{out}/verdicts")
+    return current_revisions(spark, f"{out}/newest")
 
 
 def streaming_dedup_metrics(spark: SparkSession, folder: str, run_dir: str | None = None

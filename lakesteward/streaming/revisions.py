@@ -1,91 +1,51 @@
 """Revision detection on metric rows arriving as a stream, late rows included.
 
-Per key (``Hash``, ``Year``) the state holds only the newest two revisions seen so far, by
-``processed_at`` and then ``load_seq``. A late row stamped earlier than both cannot change
-them, so nothing has to be kept for it, yet no row is ignored: every row is compared with the
-state when it arrives. Each batch emits the current verdict of every key it touched, with a
-per-key sequence number, to an append-only table; the latest verdict per key is the result.
+Each batch is reduced to the newest two revisions of every key in it, which are stored with the
+batch's number. The newest two revisions of a key overall are among them, in whatever order rows
+arrive, so comparing the stored rows gives the result of the whole table. A key with a large
+share of a batch is reduced before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakesteward import policy
+from lakesteward.operators import revisions
 from lakesteward.sources import tables
 from lakesteward.streaming.sources import read_parquet_stream
 
-_STATE = "t1 long, s1 long, v1 double, t2 long, s2 long, v2 double, n long, seq long"
-_VERDICT = ("Hash string, Year bigint, new_val double, old_val double, changed boolean, "
-            "seq long")
-
-
-def _verdict(sentinel):
-    def track(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = []
-        if state.exists:
-            t1, s1, v1, t2, s2, v2, n, seq = state.get
-            held = [(t1, s1, v1), (t2, s2, v2)][:n]
-        else:
-            seq = 0
-        for pdf in frames:
-            micros = pdf["processed_at"].astype("int64") // 1000 \
-                if str(pdf["processed_at"].dtype).startswith("datetime64[ns") \
-                else pdf["processed_at"].astype("int64")
-            rows = list(zip(micros.tolist(), pdf["load_seq"].astype("int64").tolist(),
-                            pdf["value"].tolist()))
-            held = sorted(held + rows, key=lambda r: (r[0], r[1]), reverse=True)[:2]
-        held = [(t, s, None if v is None or v != v else float(v)) for t, s, v in held]
-        seq += 1
-        new = held[0][2] if held else None
-        old = held[1][2] if len(held) > 1 else None
-        changed = (len(held) == 2 and new is not None and old is not None and new != old
-                   and new != sentinel and old != sentinel)
-        padded = held + [(None, None, None)] * (2 - len(held))
-        state.update((padded[0][0], padded[0][1], padded[0][2], padded[1][0], padded[1][1],
-                      padded[1][2], len(held), seq))
-        yield pd.DataFrame({"Hash": [key[0]], "Year": [key[1]], "new_val": [new],
-                            "old_val": [old], "changed": [changed], "seq": [seq]})
-    return track
 
-
-def streaming_revisions(spark: SparkSession, source: str, schema, verdicts: str,
-                        checkpoint: str, value: str = "Carbon_emissions",
-                        sentinel=policy.SENTINEL, available_now: bool = True,
+def streaming_revisions(spark: SparkSession, source: str, schema, newest: str, checkpoint: str,
+                        value: str = revisions.VALUE, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the revision stream over metric rows landing as Parquet under ``source``.
 
-    Verdicts are appended to the table at ``verdicts``; read the result with
-    :func:`current_revisions`. The state store and the checkpoint make a restart continue with
-    the same per-key state.
+    The newest revisions are appended to the table at ``newest``; read the result with
+    :func:`current_revisions`. A batch that is run again after a restart is stored once.
     """
-    rows = read_parquet_stream(spark, source, schema, max_files_per_trigger) \
-        .where(F.col("Hash").isNotNull() & F.col("Year").isNotNull()) \
-        .select("Hash", "Year", "processed_at", "load_seq", F.col(value).alias("value"))
-    judged = rows.groupBy("Hash", "Year").applyInPandasWithState(
-        _verdict(sentinel), _VERDICT, _STATE, "update", GroupStateTimeout.NoTimeout)
+    rows = read_parquet_stream(spark, source, schema, max_files_per_trigger)
+    started = False
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.append_table(batch, verdicts)
-
-    writer = judged.writeStream.outputMode("update").foreachBatch(each_batch) \
-        .option("checkpointLocation", checkpoint)
+        nonlocal started
+        # Only the first batch after a start can have been stored before.
+        again = not started and tables.table_exists(newest) and not tables.read_table(
+            batch.sparkSession, newest).where(F.col("batch") == batch_id).isEmpty()
+        if not again:
+            top = revisions.newest_rows(batch, values=(value,)).drop("_rn")
+            tables.append_table(top.withColumn("batch", F.lit(batch_id).cast("long")), newest)
+        started = True
+
+    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_revisions(spark: SparkSession, verdicts: str) -> DataFrame:
-    """The keys whose latest verdict is a change: Hash, Year, new_val, old_val."""
-    v = tables.read_table(spark, verdicts)
-    latest = v.groupBy("Hash", "Year").agg(
-        F.max_by(F.struct("new_val", "old_val", "changed"), "seq").alias("_v"))
-    return latest.where(F.col("_v.changed")).select(
-        "Hash", "Year", F.col("_v.new_val").alias("new_val"),
-        F.col("_v.old_val").alias("old_val"))
+def current_revisions(spark: SparkSession, newest: str, value: str = revisions.VALUE,
+                      sentinel=policy.SENTINEL) -> DataFrame:
+    """The keys revised by their latest row so far: Hash, Year, new_val, old_val."""
+    return revisions.detect_revisions(tables.read_table(spark, newest), value=value, sentinel=sentinel)

@@ -256,10 +256,10 @@ def test_quarantine_reasons(spark):
     good = "a" * 64
     df = spark.createDataFrame([(good, 2023), (good.upper(), 2023), (good + " ", None),
                                 (None, None)], "Hash string, Year bigint")
+    clean, bad = quality.split_metric_rows(df)
     counts = {(r.table_name, r.reason): r.bad_rows
-              for r in quality.validation_counts({"t": df}).collect()}
+              for r in quality.validation_counts(bad.selectExpr("'t' AS table_name", "reasons")).collect()}
     assert counts == {("t", "bad_hash"): 2, ("t", "null_year"): 2, ("t", "null_hash"): 1}
-    clean, bad = quality.split_metric_rows(df)
     assert clean.count() == 1 and bad.count() == 3
 
 
@@ -325,3 +325,22 @@ def test_diff_counts_whole_rows_as_multisets(spark):
     assert (row.rows_added, row.rows_removed) == (2, 2)
     same = quality.diff_counts(before, before).first()
     assert (same.rows_added, same.rows_removed) == (0, 0)
+
+
+def test_catalog_describes_zones_and_tables_in_every_column(spark):
+    as_of, changed = datetime(2024, 2, 1, tzinfo=timezone.utc), datetime(2024, 1, 5, tzinfo=timezone.utc)
+    zones = spark.createDataFrame([("incoming", 3, 1.5)], "prefix string, object_count long, size_mb double")
+    profiled = spark.createDataFrame(
+        [("env_metrics", 7, 0.2, 5, changed, "emissions", "PUBLIC"), ("mystery", 0, 0.0, 1, None, None, "UNKNOWN")],
+        "name string, row_count long, size_mb double, schema_fields long, modified timestamp, description string, "
+        "classification string")
+    got = {r[0]: tuple(r)[1:] for r in gov.build_catalog(zones, profiled, as_of)
+           .withColumn("last_updated", F.unix_seconds("last_updated")).collect()}
+    owner, now = "data_engineering_team", int(as_of.timestamp())
+    assert got == {
+        "gcs_incoming": ("DATA_LAKE", "gs://report-lake/incoming/", "GCS_PREFIX", "PUBLIC", 3, 1.5, 0, now,
+                         "Dossier GCS — incoming", owner),
+        "bq_env_metrics": ("DATA_WAREHOUSE", "warehouse.Reports.env_metrics", "BIGQUERY_TABLE", "PUBLIC", 7, 0.2, 5,
+                           int(changed.timestamp()), "emissions", owner),
+        "bq_mystery": ("DATA_WAREHOUSE", "warehouse.Reports.mystery", "BIGQUERY_TABLE", "UNKNOWN", 0, 0.0, 1, now, "",
+                       owner)}

@@ -60,19 +60,23 @@ def test_ingest_stream_never_adds_a_known_hash_twice(spark, scratch):
     assert {r.collection_name for r in rows} == {"annual_reports"}
 
 
+def forget_last_commit(checkpoint):
+    """As if the run had stopped after appending but before committing."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(os.listdir(commits), key=lambda n: int(n) if n.isdigit() else -1)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
 def test_replayed_batch_adds_nothing(spark, scratch):
     src, ledger, ck = (os.path.join(scratch, p) for p in ("in", "ledger", "ck"))
     drop(src, 1, OBJECTS, [obj("incoming/a.pdf", b"A")])
     drop(src, 2, OBJECTS, [obj("incoming/b.pdf", b"B")])
     ingest_stream(spark, src, ledger, ck, max_files_per_trigger=1).awaitTermination()
     assert tables.read_table(spark, ledger).count() == 2
-    # Forget the last commit, as if the run had stopped after appending but before committing.
-    commits = os.path.join(ck, "commits")
-    last = max(os.listdir(commits), key=lambda n: int(n) if n.isdigit() else -1)
-    os.remove(os.path.join(commits, last))
-    crc = os.path.join(commits, f".{last}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
+    forget_last_commit(ck)
     ingest_stream(spark, src, ledger, ck, max_files_per_trigger=1).awaitTermination()
     assert tables.read_table(spark, ledger).count() == 2
 
@@ -82,7 +86,7 @@ def env_row(h, year, value, day, seq):
 
 
 def test_revision_stream_with_late_rows_equals_batch(spark, scratch):
-    src, verdicts, ck = (os.path.join(scratch, p) for p in ("in", "v", "ck"))
+    src, newest, ck = (os.path.join(scratch, p) for p in ("in", "newest", "ck"))
     batches = [
         [env_row("a", 2023, 1.0, 1, 1), env_row("b", 2023, 5.0, 1, 2), env_row(None, 2023, 1.0, 1, 3)],
         [env_row("a", 2023, 2.0, 2, 4), env_row("b", 2023, -1.0, 3, 5), env_row("c", 2023, 7.0, 5, 6)],
@@ -92,11 +96,15 @@ def test_revision_stream_with_late_rows_equals_batch(spark, scratch):
     for i, rows in enumerate(batches[:2]):
         drop(src, i, ENV, rows)
     schema = spark.read.parquet(src).schema
-    streaming_revisions(spark, src, schema, verdicts, ck, max_files_per_trigger=1).awaitTermination()
-    # Restart from the checkpoint after the late rows have arrived.
+    streaming_revisions(spark, src, schema, newest, ck, max_files_per_trigger=1).awaitTermination()
+    # Restart from the checkpoint after the late rows have arrived; the last batch runs again.
+    stored = tables.read_table(spark, newest).count()
+    forget_last_commit(ck)
+    streaming_revisions(spark, src, schema, newest, ck, max_files_per_trigger=1).awaitTermination()
+    assert tables.read_table(spark, newest).count() == stored
     drop(src, 2, ENV, batches[2])
-    streaming_revisions(spark, src, schema, verdicts, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, current_revisions(spark, verdicts).collect()))
+    streaming_revisions(spark, src, schema, newest, ck, max_files_per_trigger=1).awaitTermination()
+    got = sorted(map(tuple, current_revisions(spark, newest).collect()))
     want = sorted(map(tuple, revisions.detect_revisions(spark.read.parquet(src)).collect()))
     assert got == want
     assert {r[0] for r in got} == {"a", "c"}
