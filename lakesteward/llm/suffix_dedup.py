@@ -5,11 +5,11 @@ least hash among its neighbours. Equal passages select equal places, so every pa
 ``min_words`` words has a kept suffix near its start. Suffixes whose first words no other suffix
 shares have no equal neighbour and drop out. The others are sorted, once by the words that follow
 and once by the words before them, and each is compared with its neighbours to extend the match to
-the right and to the left.
+the right and to the left. What is cut is extended only by matches with earlier documents.
 
 Scale: the sort is by range over all machines, with ties broken by row, so a passage in very many
-documents spreads over many tasks. Neighbours that meet across two tasks are compared afterwards,
-from the first and last row of each task.
+documents spreads over many tasks. Neighbours that meet across tasks are compared afterwards,
+from a few rows at both ends of each task.
 """
 
 from __future__ import annotations
@@ -104,37 +104,74 @@ def _shared(one: bytes, other: bytes) -> int:
     return next((i for i in range(n) if one[4 * i:4 * i + 4] != other[4 * i:4 * i + 4]), n)
 
 
+class _Suffix:
+    """A sorted suffix: the words it shares with any other, with an earlier row, and with the newest suffix."""
+
+    __slots__ = "row", "any", "earlier", "newest", "edge"
+
+    def __init__(self, row: tuple, before: int, earlier: int, edge: bool):
+        self.row, self.any, self.earlier, self.newest, self.edge = row, before, earlier, len(row[7]) // 4, edge
+
+    def spans(self) -> Iterator[tuple]:
+        """The extended span. A spare one grows only by what an earlier row has, so that one copy stays."""
+        one, text, start, end, spare, side = self.row[:6]
+        grown = lambda more, spare: (one, text, start - more * (side < 0), end + more * (side > 0), spare, 0, None, None)
+        if spare and (self.earlier or side > 0):
+            yield grown(self.earlier, True)
+        if self.any > self.earlier * spare or side > 0 and not spare:
+            yield grown(self.any, False)
+        if self.edge:
+            yield self.row
+
+
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend each sorted suffix by what it shares with the one before and the one after it.
+    """Extend each sorted suffix by what it shares with others, and with rows before its own.
 
-    The first and last row of a task are also returned as they came, for neighbours elsewhere.
+    The longest match of any kind is next to a suffix. The longest one with an earlier row is the
+    nearest earlier row on either side, so suffixes wait in ``open`` until one follows. Of those that
+    share equally many words with the newest suffix only the earliest can still matter: no more
+    wait than there are words to compare. Suffixes that may have a match in another task are also
+    returned as they came.
     """
-    def rows():
-        for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
-        yield None
-
-    out, last, before, edge = [], None, 0, True
-    for row in rows():
-        if last is not None:
-            after = _shared(last[7], row[7]) if row and row[5:7] == last[5:7] else 0
-            more, side = max(before, after), last[5]
-            if more or side > 0:
-                out.append((*last[:2], last[2] - more * (side < 0), last[3] + more * (side > 0), last[4], 0, None, None))
-            if edge or row is None:
-                out.append(last)
-            before, edge = after, False
-        last = row
-        if out and (row is None or len(out) > 50_000):
-            yield _batch(out)
-            out = []
+    out, open, last, first_group = [], [], None, True
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            shared = 0
+            if last is not None and row[5:7] == last.row[5:7]:
+                shared = _shared(last.row[7], row[7])
+                last.any = max(last.any, shared)
+                if row[:3] == last.row[:3]:  # a repeated row, with the same spans
+                    continue
+                for suffix in open:
+                    suffix.newest = min(suffix.newest, shared)
+                while open and open[-1].row[:3] > row[:3]:
+                    suffix = open.pop()
+                    suffix.earlier = max(suffix.earlier, suffix.newest)
+                    out.extend(suffix.spans())
+                while len(open) > 1 and open[-1].newest == open[-2].newest:
+                    out.extend(open.pop().spans())
+            elif last is not None:
+                first_group = False
+                for suffix in open:
+                    out.extend(suffix.spans())
+                open = []
+            last = _Suffix(row, shared, open[-1].newest if open else 0, first_group and not open)
+            open.append(last)
+            if len(out) > 50_000:
+                yield _batch(out)
+                out = []
+    for suffix in open:
+        suffix.edge = True
+        out.extend(suffix.spans())
+    if out:
+        yield _batch(out)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The words of every document that belong to passages found elsewhere, same text included.
 
     ``docs`` has a row key and text. Returns the row key and the arrays ``starts``, ``ends`` and
-    ``spare`` of its spans; ``spare`` is false in the first copy of a passage, by document id.
+    ``spare`` of its spans; all words of a spare span are also in an earlier copy, by document id.
     Together the spans cover each repeated passage of at least ``min_words`` words; shorter
     repeats may be among them, so only joined spans of that length count.
     """
@@ -144,7 +181,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marks = matched.mapInArrow(_mark(min_words), _SPAN_DDL)
     spans = stored(marks.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).mapInArrow(_extend, _SPAN_DDL),
                    "passages")
-    # Two rows per task at most: small enough for one task.
+    # A few rows per task: small enough for one task.
     across = spans.filter("side != 0").coalesce(1).sortWithinPartitions(*_ORDER).mapInArrow(_extend, _SPAN_DDL)
     return (spans.union(across).filter("side = 0").groupBy(*ROW_KEY)
             .agg(F.collect_list(F.struct("start", "end", "spare")).alias("spans"))

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lakesteward.llm import substring_dedup
+from lakesteward.llm import substring_dedup, suffix_dedup
 from lakesteward.llm.simhash import drop_near_duplicates, near_duplicates, plan_probes
 from lakesteward.llm.substring_dedup import remove_repeated_windows
 from lakesteward.llm.suffix_dedup import keep_one_copy, remove_repeated_passages
@@ -65,6 +65,46 @@ def test_passages_cover_every_long_repeat_and_one_copy_stays(spark):
     assert sum(made_up_rows()[19][1] in t for t in texts) == 1
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_words_around_an_earlier_quote_stay_once(spark, partitions):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows, passages = [], []
+    for i in range(60):  # made-up texts: a quote of 30 to 49 words, then copies of the whole passage
+        passage, size = words(100), rng.randrange(30, 50)
+        at = rng.randrange(100 - size)
+        passages.append(passage)
+        for copy, part in enumerate([passage[at:at + size], *[passage] * (2 + i % 4)]):
+            rows.append((10 * i + copy, " ".join(words(20) + part + words(20)), *made_up_rows()[0][2:]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", partitions == 1)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        kept = [r.text for r in keep_one_copy(spark.createDataFrame(rows, SCHEMA), 50).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert {w for p in passages for w in p} <= {w for t in kept for w in t.split()}
+    assert not any(any(mask) for _, mask in repeated(kept, 50))
+
+
+def test_earlier_matches_across_tasks_match_all_pairs():
+    rng = random.Random(6)
+    code = lambda: b"".join(rng.choice([b"aaaa", b"bbbb"]) for _ in range(rng.randrange(5, 9)))
+    rows = [(i, 0, 100, 126, True, 1, rng.randrange(3), code()) for i in range(400)]
+    rng.shuffle(rows)
+    rows.sort(key=lambda r: r[5:8] + r[:3])
+    run = lambda part: [r for b in suffix_dedup._extend([suffix_dedup._batch(part)]) for r in zip(*(c.to_pylist() for c in b.columns))]
+    for size in (400, 37, 3):
+        found = [r for i in range(0, 400, size) for r in run(rows[i:i + size])]
+        found += run(sorted((r for r in found if r[5]), key=lambda r: r[5:8] + r[:3]))
+        for row in rows:
+            for spare in (True, False):
+                others = [r for r in rows if r[6] == row[6] and (r[0] < row[0] if spare else r[0] != row[0])]
+                most = max((suffix_dedup._shared(r[7], row[7]) for r in others), default=0)
+                got = [r[3] - 126 for r in found if r[0] == row[0] and not r[5] and (r[4] or not spare)]
+                assert max(got) == most
+
+
 def simhash(text):
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").encode().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42) for i in range(max(1, len(words) - 3))] if words else []
