@@ -5,8 +5,8 @@ target is met. The result over what is there gives each combination the chance w
 documents are sampled. Topics come from a small clustering of hashed words, fitted on a bounded
 sample; every document gets one.
 
-Scale: only sums per combination reach the driver. Values beyond the largest of an attribute are
-counted together, which bounds their number.
+Scale: every source has a target of its own, and there may be any number of them: their sums stay in
+Spark, one row per source. Only sums per language and topic reach the driver.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from lakesteward.llm.text import stored, texts, word_hashes
 TOPICS, FEATURES = 8, 256
 # Documents on which topics are fitted.
 SAMPLE = 2000
-# Values of an attribute with a target of their own.
-MAX_VALUES = 200
+# Passes over the sums of all sources, if shares don't settle before.
+ROUNDS = 50
 # Without targets, shares are evened out: each is raised to this power.
 EVENNESS = 0.7
-OTHER = "\0other"
 ATTRIBUTES = ("source", "lang", "topic")
 
 
@@ -89,29 +88,87 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> n
     return weights / weights.sum()
 
 
-def _chances(words: np.ndarray, wanted: np.ndarray, fraction: float) -> np.ndarray:
-    """Chances in proportion to wanted over actual words that keep ``fraction`` of all words."""
-    ratio = np.divide(wanted, words / words.sum(), out=np.zeros_like(wanted), where=words > 0)
-    low, high = 0.0, 1 / max(ratio[ratio > 0].min(), 1e-12)
-    for _ in range(100):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (words * np.minimum(1, middle * ratio)).sum() < fraction * words.sum() else (low, middle)
-    return np.minimum(1, high * ratio)
-
-
-def _target(values: list[str], words: np.ndarray, shares: Mapping[str, float] | None) -> np.ndarray:
-    """The share that each value of an attribute should have; they sum to one."""
-    if not shares:
-        wanted = words ** EVENNESS
-        return wanted / wanted.sum()
-    named = np.array([v in shares for v in values])
-    wanted = np.array([float(shares.get(v, 0)) for v in values])
-    rest = max(0.0, 1 - wanted.sum())
-    if not named.all():
-        wanted[~named] = rest * words[~named] / words[~named].sum()
-    if wanted.min() < 0 or not wanted.sum():
-        raise ValueError("shares must not be negative, nor all zero")
-    return wanted / wanted.sum()
+def _targets(cells: DataFrame, attribute: str, shares: Mapping[str, float] | None) -> DataFrame:
+    """The share that each value of an attribute should have, as ``wanted``; they sum to one."""
+    sums = cells.groupBy(attribute).agg(F.sum("words").alias("words"))
+    if shares:
+        given = cells.sparkSession.createDataFrame([(v, float(s)) for v, s in shares.items()], f"`{attribute}` string, share double")
+        sums = sums.join(given, attribute, "left")
+        named, least, others = sums.agg(F.sum("share"), F.min("share"), F.sum(F.when(F.col("share").isNull(), F.col("words")))).first()
+        rest = max(0.0, 1 - (named or 0)) if others else 0.0
+        total = rest + (named or 0)
+        if (least or 0) < 0 or not total:
+            raise ValueError("shares must not be negative, nor all zero")
+        wanted = F.coalesce("share", F.col("words") * (rest / (others or 1)))
+    else:
+        wanted = F.pow("words", F.lit(EVENNESS))
+        total = sums.agg(F.sum(wanted)).first()[0]
+    return sums.select(attribute, (wanted / total).alias("wanted"))
+
+
+def _scaled(factors: np.ndarray, each: bool):
+    """Scale the words of each source, times the factors of their kinds, to the target of the source.
+
+    Gives the sums per kind without these factors, or with ``each`` the whole factor of every cell.
+    """
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(factors))
+        for batch in batches:
+            kinds, words = (batch.column(c).flatten().to_numpy() for c in ("kinds", "words"))
+            row = np.repeat(np.arange(len(batch)), batch.column("kinds").value_lengths().to_numpy())
+            totals = np.bincount(row, words * factors[kinds], len(batch))
+            scale = np.divide(batch.column("wanted").to_numpy(), totals, out=np.zeros(len(batch)), where=totals > 0)[row]
+            if each:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("source").take(pa.array(row)), pa.array(kinds), pa.array(words), pa.array(scale * factors[kinds])],
+                    names=["source", "kind", "words", "factor"])
+            sums += np.bincount(kinds, words * scale, len(factors))
+        if not each:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["kind", "words"])
+    return scaled
+
+
+def _ratios(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Add ``ratio`` to each combination: its share of the words in the mixture over its present share."""
+    spark = cells.sparkSession
+    (langs, of_lang), (topics, of_topic) = (
+        zip(*sorted(map(tuple, _targets(cells, a, targets.get(a)).collect()))) for a in ("lang", "topic"))
+    pairs = [(lang, topic, i * len(topics) + j) for i, lang in enumerate(langs) for j, topic in enumerate(topics)]
+    kinds = spark.createDataFrame(pairs, "lang string, topic string, kind long")
+    sources = stored(cells.join(F.broadcast(kinds), ["lang", "topic"]).groupBy("source")
+                     .agg(F.collect_list(F.struct("kind", F.col("words").cast("double").alias("words"))).alias("cells"))
+                     .join(_targets(cells, "source", targets.get("source")), "source")
+                     .select("source", "wanted", F.col("cells.kind").alias("kinds"), F.col("cells.words").alias("words")), "sources")
+    factors, before = np.ones((len(langs), len(topics))), 0.0
+    for _ in range(ROUNDS):
+        sums = np.zeros(factors.size)
+        for kind, words in (sources.mapInArrow(_scaled(factors.ravel(), False), "kind long, words double")
+                            .groupBy("kind").agg(F.sum("words")).collect()):
+            sums[kind] = words
+        sums = sums.reshape(factors.shape)
+        raked = rake(sums * factors, [np.array(of_lang), np.array(of_topic)])
+        factors = np.divide(raked, sums, out=np.zeros_like(sums), where=sums > 0)
+        if np.abs(raked - before).max() < 1e-7:
+            break
+        before = raked
+    total = cells.agg(F.sum("words")).first()[0]
+    return (sources.mapInArrow(_scaled(factors.ravel(), True), "source string, kind long, words double, factor double")
+            .join(F.broadcast(kinds), "kind").select(*ATTRIBUTES, "words", (F.col("factor") * total).alias("ratio")))
+
+
+def _multiple(cells: DataFrame, fraction: float) -> float:
+    """By what to multiply the ratios so that, as chances of at most one, they keep ``fraction`` of all words."""
+    total, least, most = cells.filter("ratio > 0").agg(F.sum("words"), F.min("ratio"), F.max("ratio")).first()
+    wanted = fraction * cells.agg(F.sum("words")).first()[0]
+    if wanted >= total:
+        return 1 / least
+    low, high = min(1.0, fraction) / most / 2, 1 / least
+    for _ in range(5):
+        steps = np.geomspace(low, high, 50).tolist()
+        kept = cells.agg(*(F.sum(F.col("words") * F.least(F.lit(1.0), F.col("ratio") * step)) for step in steps)).first()
+        at = min(max(int(np.searchsorted(kept, wanted)), 1), len(steps) - 1)
+        low, high = steps[at - 1], steps[at]
+    return high
 
 
 def sampling_chances(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
@@ -134,25 +191,14 @@ def sampling_chances(docs: DataFrame, targets: Mapping[str, Mapping[str, float]]
     # A document without words counts as one word, so that its combination has a chance.
     cells = stored(known.groupBy(*(value[a].alias(a) for a in ATTRIBUTES))
                    .agg(F.sum(F.greatest("_words", F.lit(1))).alias("words")), "cells")
-    largest = {a: [r[0] for r in cells.groupBy(a).agg(F.sum("words").alias("words"))
-                   .orderBy(F.desc("words"), a).limit(MAX_VALUES).collect()] for a in ATTRIBUTES}
-    folded = lambda a, column: F.when(column.isin(largest[a]), column).otherwise(OTHER)
-    rows = cells.groupBy(*(folded(a, F.col(a)).alias(a) for a in ATTRIBUTES)).agg(F.sum("words").alias("words")).collect()
-    values = [sorted({r[a] for r in rows}) for a in ATTRIBUTES]
-    words = np.zeros([len(v) for v in values])
-    places = [tuple(v.index(r[a]) for a, v in zip(ATTRIBUTES, values)) for r in rows]
-    for row, place in zip(rows, places):
-        words[place] = row.words
-    chances = []
-    if rows:
-        wanted = [_target(v, words.sum(tuple(j for j in range(3) if j != i)), (targets or {}).get(a))
-                  for i, (a, v) in enumerate(zip(ATTRIBUTES, values))]
-        table = _chances(words, rake(words, wanted), fraction)
-        chances = [(*(r[a] for a in ATTRIBUTES), float(table[place])) for r, place in zip(rows, places)]
+    if cells.isEmpty():
+        chances = cells.withColumn("chance", F.lit(1.0))
+    else:
+        ratios = stored(_ratios(cells, targets or {}), "ratios")
+        chances = ratios.withColumn("chance", F.least(F.lit(1.0), F.col("ratio") * _multiple(ratios, fraction)))
     names = [f"_of_{a}" for a in ATTRIBUTES]
-    # At most one row per combination of the largest values.
-    chance = F.broadcast(docs.sparkSession.createDataFrame(chances, ", ".join(f"{n} string" for n in names) + ", chance double"))
+    chances = chances.select(*(F.col(a).alias(n) for n, a in zip(names, ATTRIBUTES)), "chance")
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 53)) / (1 << 53)
-    return (known.withColumns({n: folded(a, value[a]) for n, a in zip(names, ATTRIBUTES)}).join(chance, names)
+    return (known.withColumns({n: value[a] for n, a in zip(names, ATTRIBUTES)}).join(chances, names)
             .withColumn("sampled", draw < F.col("chance"))
             .select(*docs.columns, F.col("_topic").alias("topic"), F.col("_words").alias("n_words"), "chance", "sampled"))

@@ -89,6 +89,16 @@ def test_raking_meets_targets(spark):
     assert mixing.sampling_chances(docs.limit(0)).count() == 0
 
 
+def test_every_source_has_its_own_target(spark):
+    # Made-up texts: 300 sources, of which the last has the fewest words.
+    rows = [(i, " ".join(f"w{i * j % 97}" for j in range(20 if i == 299 else 40)), "en", f"s{i}", None, None, None) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = mixing.sampling_chances(docs, {"source": {"s299": 0.01}}, fraction=0.1).collect()
+    kept = {r.source: r.n_words * r.chance for r in got}
+    assert sum(kept.values()) == pytest.approx(0.1 * sum(r.n_words for r in got), rel=1e-3)
+    assert kept["s299"] / sum(kept.values()) == pytest.approx(0.01, rel=1e-3)
+
+
 def test_likeness_is_the_share_of_common_paragraphs(spark):
     texts = [r[1] for r in made_up_rows()]
     lines = [f"line {i}\n" for i in range(3000)]  # made up
