@@ -31,7 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics are more even."""
+    """Thin out sources, languages and topics that have more than their share; keep all others whole."""
     return mixing.sampling_chances(docs).filter("sampled").select(*docs.columns)
 
 

@@ -172,13 +172,14 @@ def _multiple(cells: DataFrame, fraction: float) -> float:
 
 
 def sampling_chances(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
-                     fraction: float = 0.5) -> DataFrame:
+                     fraction: float | None = None) -> DataFrame:
     """Add ``topic``, ``n_words``, ``chance`` and ``sampled`` to every document.
 
     ``targets`` may give shares of the words by ``source``, ``lang`` or ``topic``; values that it doesn't
     name share what is left to one, in their present proportion. An attribute without targets is evened
-    out: its shares are raised to the power 0.7. About ``fraction`` of all words are sampled; a
-    combination too rare for its target is taken whole. A document's draw depends on its id and text.
+    out: its shares are raised to the power 0.7. Only combinations with more than their share are
+    thinned, down to it; the others are taken whole. With ``fraction``, about that part of all words is
+    sampled instead, for a smaller budget. A document's draw depends on its id and text.
 
     A null source or language is a value like any other. Null and empty texts have no words and the
     chance of their combination. Repeated rows are drawn together. An empty table gives an empty
@@ -195,7 +196,9 @@ def sampling_chances(docs: DataFrame, targets: Mapping[str, Mapping[str, float]]
         chances = cells.withColumn("chance", F.lit(1.0))
     else:
         ratios = stored(_ratios(cells, targets or {}), "ratios")
-        chances = ratios.withColumn("chance", F.least(F.lit(1.0), F.col("ratio") * _multiple(ratios, fraction)))
+        multiple = 1.0 if fraction is None else _multiple(ratios, fraction)
+        # Rounded, so that shares that are met already give a chance of exactly one.
+        chances = ratios.withColumn("chance", F.least(F.lit(1.0), F.round(F.col("ratio") * multiple, 9)))
     names = [f"_of_{a}" for a in ATTRIBUTES]
     chances = chances.select(*(F.col(a).alias(n) for n, a in zip(names, ATTRIBUTES)), "chance")
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 53)) / (1 << 53)

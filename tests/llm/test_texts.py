@@ -89,6 +89,12 @@ def test_raking_meets_targets(spark):
     assert mixing.sampling_chances(docs.limit(0)).count() == 0
 
 
+def test_nothing_is_thinned_where_shares_are_met(spark):
+    docs = spark.createDataFrame(made_up_rows(), SCHEMA)
+    present = {a: {"none": 0.0} for a in mixing.ATTRIBUTES}  # all others keep their present shares
+    assert mixing.sampling_chances(docs, present).filter("not sampled or chance < 1").count() == 0
+
+
 def test_every_source_has_its_own_target(spark):
     # Made-up texts: 300 sources, of which the last has the fewest words.
     rows = [(i, " ".join(f"w{i * j % 97}" for j in range(20 if i == 299 else 40)), "en", f"s{i}", None, None, None) for i in range(300)]
