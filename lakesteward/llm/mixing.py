@@ -2,11 +2,11 @@
 
 Iterative proportional fitting rakes the words of each combination of the three until every
 target is met. The result over what is there gives each combination the chance with which its
-documents are sampled. Topics come from a small clustering of hashed words, fitted on a bounded
-sample; every document gets one.
+documents are sampled. Topics come from a small clustering of hashed words, fitted on all documents.
 
 Scale: every source has a target of its own, and there may be any number of them: their sums stay in
-Spark, one row per source. Only sums per language and topic reach the driver.
+Spark, one row per source. Only sums per language and topic, and per topic and word hash, reach the
+driver.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from lakesteward.llm.text import stored, texts, word_hashes
 
 TOPICS, FEATURES = 8, 256
-# Documents on which topics are fitted.
-SAMPLE = 2000
 # Passes over the sums of all sources, if shares don't settle before.
 ROUNDS = 50
 # Without targets, shares are evened out: each is raised to this power.
@@ -30,34 +28,60 @@ EVENNESS = 0.7
 ATTRIBUTES = ("source", "lang", "topic")
 
 
-def _vector(words: np.ndarray) -> np.ndarray:
-    counts = np.log1p(np.bincount((words >> np.uint64(40)).astype(np.int64) % FEATURES, minlength=FEATURES))
-    return counts / max(np.linalg.norm(counts), 1e-9)
+def _counts(words: np.ndarray) -> np.ndarray:
+    return np.bincount((words >> np.uint64(40)).astype(np.int64) % FEATURES, minlength=FEATURES)
 
 
-def fit_topics(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Cluster at most ``sample`` different texts, those with the least hashes, by the words they use.
+def _vectors(counts: np.ndarray) -> np.ndarray:
+    """Texts as directions, one row each, by how often they use each of the hashed words."""
+    found = np.log1p(counts)
+    return found / np.maximum(np.linalg.norm(found, axis=-1, keepdims=True), 1e-9)
 
-    Texts stay in their tasks: word vectors of about twice the sample reach the driver at most.
+
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return _vectors(np.frombuffer(b"".join(batch.column("counts").to_pylist()), "<u4").reshape(-1, FEATURES))
+
+
+def _cluster_sums(centres: np.ndarray):
+    """The sum of the vectors nearest to each centre, in whole units so that their order doesn't matter."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            points = _points(batch)
+            near = (points @ centres.T).argmax(1)
+            for i in range(len(centres)):
+                sums[i] += np.rint(points[near == i] * (1 << 20)).astype(np.int64).sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["place", "total"])
+    return summed
+
+
+def fit_topics(docs: DataFrame) -> np.ndarray:
+    """Cluster all texts by the words they use, from the texts with the least hashes on.
+
+    There are fewer topics than ``TOPICS`` only where there are fewer different texts.
     """
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = pa.array([_vector(word_hashes(text)) for text in texts(batch)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), points], names=["hash", "point"])
-
-    share = min(1.0, 2 * sample / max(docs.count(), 1))
-    low = min(int((2 * share - 1) * 2.0 ** 63), (1 << 63) - 1)
-    rows = (docs.filter("text is not null").select("text", F.xxhash64("text").alias("hash"))
-            .filter(F.col("hash") <= low).dropDuplicates(["hash"])
-            .mapInArrow(vectors, "hash long, point array<double>").orderBy("hash").limit(sample).collect())
-    points = np.array([r.point for r in rows]).reshape(-1, FEATURES)
-    if len(points) <= TOPICS:
+            counts = pa.array([_counts(word_hashes(text)).astype("<u4").tobytes() for text in texts(batch)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), counts], names=["hash", "counts"])
+
+    known = stored(docs.filter(F.col("text").rlike(r"[^ \t-\r]")).select("text", F.xxhash64("text").alias("hash"))
+                   .mapInArrow(counted, "hash long, counts binary"), "word-counts")
+    first = [r.hash for r in known.select("hash").distinct().orderBy("hash").limit(TOPICS).collect()]
+    if not first:
         return np.zeros((1, FEATURES))
-    centres = points[:TOPICS]
+    rows = known.filter(F.col("hash").isin(first)).groupBy("hash").agg(F.min("counts").alias("counts")).orderBy("hash").collect()
+    centres = _vectors(np.array([np.frombuffer(r.counts, "<u4") for r in rows]))
     for _ in range(20):
-        near = (points @ centres.T).argmax(1)
-        centres = np.array([points[near == i].mean(0) if (near == i).any() else centres[i] for i in range(len(centres))])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        sums = np.zeros(centres.size)
+        for place, total in (known.mapInArrow(_cluster_sums(centres), "place long, total long")
+                             .groupBy("place").agg(F.sum("total")).collect()):
+            sums[place] = total
+        sums = sums.reshape(centres.shape)
+        before, size = centres, np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(size > 0, sums / np.maximum(size, 1), centres)
+        if np.abs(centres - before).max() < 1e-6:
+            break
     return centres
 
 
@@ -66,7 +90,7 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [word_hashes(text or b"") for text in texts(batch)]
-            topics = [str(int((centres @ _vector(w)).argmax())) for w in words]
+            topics = [str(int((centres @ _vectors(_counts(w))).argmax())) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(topics, pa.string()), pa.array([len(w) for w in words], pa.int64())],
                 names=[*batch.schema.names, "_topic", "_words"])

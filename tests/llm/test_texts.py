@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakesteward.llm import chat, fingerprints, mixing, packing, quality, toxicity, url_filters
+from lakesteward.llm.text import word_hashes
 from tests.conftest import data
 from tests.llm.test_dedup import SCHEMA, made_up_rows
 
@@ -89,6 +90,20 @@ def test_raking_meets_targets(spark):
     assert mixing.sampling_chances(docs.limit(0)).count() == 0
 
 
+def test_topics_are_fitted_on_all_documents(spark):
+    rng = np.random.default_rng(8)
+    rows = [(" ".join(f"w{w}" for w in rng.integers(0, 60, 30) + 50 * (i % 9)),) for i in range(5000)]  # made up
+    docs = spark.createDataFrame(rows, "text string")
+    points = mixing._vectors(np.array([mixing._counts(word_hashes(r.text.encode())) for r in docs.orderBy(F.xxhash64("text")).collect()]))
+    centres = points[:mixing.TOPICS]
+    for _ in range(20):
+        near = (points @ centres.T).argmax(1)
+        centres = np.array([points[near == i].sum(0) for i in range(len(centres))])
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    assert np.allclose(mixing.fit_topics(docs), centres, atol=1e-3)
+    assert len(mixing.fit_topics(docs.limit(3).union(docs.limit(3)))) == 3
+
+
 def test_nothing_is_thinned_where_shares_are_met(spark):
     docs = spark.createDataFrame(made_up_rows(), SCHEMA)
     present = {a: {"none": 0.0} for a in mixing.ATTRIBUTES}  # all others keep their present shares
