@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup table: each paragraph's digest is co
 its cells. Subtracting the tables of two versions cancels what they share. A cell left with one
 digest gives it away; taking that digest out of its other cells frees further ones. This peeling
 recovers all differing digests, unless too many meet in too few cells: then it is tried again
-with larger tables.
+with larger tables. The few that still don't peel are compared digest by digest.
 
 Everything runs as column expressions. Digests of two versions are first dealt out to small tables,
 one row each, so the work stays near proportional to the text; only their sums are shuffled.
@@ -26,7 +26,6 @@ HASHES = 3
 # Cells per hash, as powers of two: of a fingerprint, and of the tables tried when it is too small.
 # With the number of the first bit of a digest that picks the cells; each size uses bits of its own.
 BASE, SIZES = (2, 0), ((3, 6), (5, 15), (7, 30))
-SPLIT_BITS = 51, 57
 # Digests of both versions that a small table gets on average, and the rounds of peeling.
 LOAD, ROUNDS = 8, 6
 
@@ -88,10 +87,9 @@ def _peel(pairs: DataFrame, size: tuple[int, int]) -> DataFrame:
     return pairs.withColumn("found", F.when(empty, F.col("found"))).drop("cells", "alone")
 
 
-def _split(pairs: DataFrame, first: int) -> DataFrame:
-    """Deal the digests of both lists out to ``parts`` rows by some of their bits."""
-    own = lambda name: F.filter(name, lambda d: F.call_function("shiftrightunsigned", d, F.lit(first)) % F.col("parts")
-                                == F.col("part"))
+def _split(pairs: DataFrame, seed: int) -> DataFrame:
+    """Deal the digests of both lists out to ``parts`` rows, however many, by a hash of their own."""
+    own = lambda name: F.filter(name, lambda d: F.pmod(F.xxhash64(d, F.lit(seed)), F.col("parts")) == F.col("part"))
     return (pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("pair", "parts", own("one").alias("one"), own("other").alias("other")))
 
@@ -100,12 +98,13 @@ def likeness(pairs: DataFrame) -> DataFrame:
     """The share of paragraphs that two versions have in common: ``pair`` and ``likeness`` (0 to 1).
 
     ``pairs`` has a unique ``pair`` and the digests of both versions, ``one`` and ``other``. Two versions
-    without any paragraph are alike. Pairs that don't peel are tried again with larger tables.
+    without any paragraph are alike. Tables that don't peel are tried again in larger sizes; what is left
+    after the largest is counted exactly.
     """
     total = F.size("one") + F.size("other")
     parts = F.greatest(F.ceil(F.sqrt(total / LOAD)).cast("int"), F.lit(1))
     # Split twice, so that very long texts aren't read once for each of their tables.
-    left = _split(_split(pairs.select("pair", "one", "other", parts.alias("parts")), SPLIT_BITS[0]), SPLIT_BITS[1])
+    left = _split(_split(pairs.select("pair", "one", "other", parts.alias("parts")), 1), 2)
     done = []
     for size in SIZES:
         tried = stored(_peel(left.select("pair", "one", "other"), size).groupBy("pair").agg(
@@ -116,7 +115,8 @@ def likeness(pairs: DataFrame) -> DataFrame:
         if left.isEmpty():
             break
     else:
-        raise RuntimeError("paragraph digests collide in every table")
+        only = lambda name, other: F.size(F.array_except(name, other))
+        done.append(left.select("pair", (only("one", "other") + only("other", "one")).cast("long").alias("found")))
     found = reduce(DataFrame.union, done).groupBy("pair").agg(F.sum("found").alias("found"))
     return (pairs.select("pair", total.alias("total")).join(found, "pair")
             .select("pair", F.when(F.col("total") == 0, 1.0).otherwise(

@@ -135,6 +135,20 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
         assert (r.one == r.other) or a != b
 
 
+def test_tables_that_never_peel_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "SIZES", ((0, 6),))
+    pairs = spark.createDataFrame([(0, [*range(500)], [*range(100, 700)]), (1, [1], [1]), (2, [], [])],
+                                  "pair long, one array<long>, other array<long>")
+    assert {r.pair: r.likeness for r in fingerprints.likeness(pairs).collect()} == pytest.approx({0: 400 / 700, 1: 1, 2: 1})
+
+
+def test_digests_spread_over_any_number_of_tables(spark):
+    digests = [i << 40 for i in range(20000)]
+    pairs = spark.createDataFrame([(digests, digests[:9], 150)], "one array<long>, other array<long>, parts int").selectExpr("0L pair", "*")
+    sizes = [r[0] for r in fingerprints._split(fingerprints._split(pairs, 1), 2).select(F.size("one")).collect()]
+    assert len(sizes) == 150 ** 2 and sum(sizes) == 20000 and max(sizes) < 12
+
+
 def test_chats_keep_the_longest_snapshot(spark):
     # Made-up chat turns: conversations 1, 2 and 4 are snapshots or copies of 3.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|>")]
