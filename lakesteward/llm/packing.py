@@ -26,7 +26,7 @@ from lakesteward.llm.text import stored
 
 # How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Sources with a queue of their own; the smallest ones beyond share one.
+# Sources with a queue of their own, besides those with a share of their own; the smallest ones beyond share one.
 MAX_QUEUES = 1000
 SLOTS = 4
 # Names of the queues of rows without a source and of the smallest sources.
@@ -146,7 +146,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, shares: Mapping[st
 
     Each document is its token ids and ``end_id``. ``shares`` gives the part of each sequence that
     a source should fill, in any unit; without it, sources fill their share of all tokens, so
-    all run out together; a source that it doesn't name gets the least share in it. When a source
+    all run out together; each source that it doesn't name gets the least share in it. When a source
     runs out, the others take its slots, so every token is packed once.
 
     Returns one row per piece: doc_id, ``start`` (tokens of its document before it), ``length``,
@@ -166,15 +166,20 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, shares: Mapping[st
         "tokens")
     cells = tokens.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n_tokens"))
     totals = cells.groupBy("queue").agg(F.sum("n_tokens").alias("n_tokens"))
-    largest = {r.queue: r.n_tokens for r in totals.orderBy(F.desc("n_tokens"), "queue").limit(MAX_QUEUES).collect()}
+    named = {NULL if name is None else name: share for name, share in (shares or {}).items()}
+    if shares is not None and (not named or min(named.values()) <= 0):
+        raise ValueError("shares must be positive")
+    own = totals.orderBy(F.desc("n_tokens"), "queue").limit(MAX_QUEUES).union(totals.filter(F.col("queue").isin(*named)))
+    largest = {r.queue: r.n_tokens for r in own.collect()}
     rest = (totals.agg(F.sum("n_tokens")).first()[0] or 0) - sum(largest.values())
     queues = dict(sorted(largest.items())) | ({OTHER: rest} if rest else {})
+    wanted = queues
     if shares is not None:
-        named = {NULL if name is None else name: share for name, share in shares.items()}
-        if not named or min(named.values()) <= 0:
-            raise ValueError("shares must be positive")
-    schedule = Schedule(queues, queues if shares is None else {q: named.get(q, min(named.values())) for q in queues},
-                        length // SLOTS)
+        least = min(named.values())
+        wanted = {q: named.get(q, least) for q in queues}
+        if rest:
+            wanted[OTHER] = least * (totals.count() - len(largest))
+    schedule = Schedule(queues, wanted, length // SLOTS)
     # Where the documents of each task start in their queue: one short row per task and source.
     joint = F.when(F.col("queue").isin(*largest), F.col("queue")).otherwise(OTHER) if rest else F.col("queue")
     before = Window.partitionBy("joint").orderBy("part", "queue").rowsBetween(Window.unboundedPreceding, -1)

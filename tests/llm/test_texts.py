@@ -41,6 +41,15 @@ def test_packing_round_trip_and_mixture(spark):
         assert at == 64 or number == len(sequences) - 1
 
 
+def test_named_sources_keep_their_share_beyond_the_largest(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    sizes = {"a": 900, "b": 400, "c": 200, "d": 300}  # made-up texts
+    rows = [(i, "x " * n, "en", s, None, None, None) for i, (s, n) in enumerate(sizes.items())]
+    got = packing.pack(spark.createDataFrame(rows, SCHEMA), VOCABULARY, 64, {"a": 1, "c": 1})
+    first = {r.doc_id: r.n for r in got.filter("sequence_id < 2").groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert (first[0], first[2], first.get(1, 0) + first.get(3, 0)) == (32, 32, 64)
+
+
 def test_schedule_is_deficit_round_robin():
     tokens, shares = {"a": 1000, "b": 300, "c": 77}, {"a": 0.5, "b": 0.3, "c": 0.2}
     schedule = packing.Schedule(tokens, shares, 10)
