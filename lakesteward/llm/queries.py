@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesteward.llm import (chat, mixing, packing, quality, simhash, substring_dedup, suffix_dedup, toxicity,
-                             url_filters)
+from lakesteward.llm import (alignment, chat, mixing, packing, quality, simhash, substring_dedup, suffix_dedup,
+                             target_sampling, token_files, toxicity, url_filters)
 from lakesteward.llm.text import read_documents
+from lakesteward.session import fresh_run_dir
 
 
 def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +69,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     """With what chance each document is sampled for an evened-out mixture, and whether it is."""
     return mixing.sampling_chances(read_documents(spark, folder)).drop("text", "n_chars")
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the Arrow files of training sequences hold of each document, after writing them."""
+    files = fresh_run_dir(spark, "sequences")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_sequences(read_documents(spark, folder), files, tokenizer, end_id=1)
+    return token_files.read_documents_back(spark, files)
+
+
+def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that is drawn for its likeness to the benchmark texts, in order of rank."""
+    return target_sampling.resample(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), percent=10)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    tokenizer, model = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.Alignment(read_documents(spark, folder), tokenizer, model, keep_groups=False).documents()
