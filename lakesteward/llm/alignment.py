@@ -20,6 +20,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ from lakesteward.llm.packing import load_encoder
 from lakesteward.llm.text import stored
 
 # Documents of a block, and the characters after which a block ends early.
-BLOCK, BLOCK_SIZE = 4096, 1 << 24
+BLOCK, BLOCK_SIZE = 4096, 1 << 23
+# Characters of the documents whose tokens are held at once.
+CHUNK = 1 << 20
 # Characters that are encoded at once; longer texts are cut between words, where no token goes on.
 PART = 1 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -106,7 +109,7 @@ def _encode(texts: list[str], a: ByteLevel, b: Pieces) -> tuple[np.ndarray, np.n
     return np.concatenate(none + flat_a).astype(np.int64), np.concatenate(none + flat_b), *counts
 
 
-class Block:
+class Links:
     """The links between the tokens of some documents."""
 
     def __init__(self, texts: list[str], a: ByteLevel, b: Pieces):
@@ -136,27 +139,37 @@ class Block:
             yield b"".join(map(written.__getitem__, joined[start:start + n_tokens].tolist()))[:-1]
             start += n_tokens
 
-    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """Each pair with the number of its documents and of its links, and its bitmaps."""
-        keys, times = np.unique(self.pair * BLOCK + self.doc, return_counts=True)
-        planes = []
-        for plane in range(int(times.max(initial=0)).bit_length()):
-            held = keys[times >> plane & 1 == 1]
-            planes.append(((held >> 3) * 64 + plane) * 8 + (held & 7))
-        bits = np.sort(np.concatenate([np.zeros(0, np.int64), *planes]))
-        place, first = np.unique(bits >> 3, return_index=True)
-        if not len(place):
-            return place, place, place, pa.array([], pa.binary())
-        byte = np.bitwise_or.reduceat(1 << (bits & 7), first)
-        eight, start = np.unique(place >> 6, return_index=True)  # all planes of the same eight documents
-        pair, begin = np.unique(eight // (BLOCK // 8), return_index=True)
-        n_docs = np.add.reduceat(np.bitwise_count(np.bitwise_or.reduceat(byte, start)).astype(np.int64), begin)
-        n_links = np.add.reduceat(np.bitwise_count(byte).astype(np.int64) << (place & 63), start[begin])
-        entries = np.empty(len(place), ENTRY)
-        entries["place"], entries["bits"] = place % (BLOCK * 8), byte
-        ends = np.append(start[begin], len(place)) * ENTRY.itemsize
-        bitmaps = pa.Array.from_buffers(pa.binary(), len(pair), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(entries)])
-        return pair, n_docs, n_links, bitmaps
+    def columns(self, keep_groups: bool) -> dict[str, pa.Array]:
+        groups = [*self.groups()]
+        found = dict(zip(COUNTS, map(pa.array, (self.n_a, self.n_b, self.n_groups, self.n_groups))))
+        found["groups_sha256"] = pa.array([sha256(g).hexdigest() if g else "" for g in groups], pa.string())
+        return found | ({"groups": pa.array([g.decode() for g in groups], pa.string())} if keep_groups else {})
+
+    def keys(self, first: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair with each document that links it, numbered from ``first`` in its block, and how often."""
+        return np.unique(self.pair * BLOCK + self.doc + first, return_counts=True)
+
+
+def _bitmaps(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The pairs of a block, the number of documents and of links of each, and its bitmaps."""
+    planes = []
+    for plane in range(int(times.max(initial=0)).bit_length()):
+        held = keys[times >> plane & 1 == 1]
+        planes.append(((held >> 3) * 64 + plane) * 8 + (held & 7))
+    bits = np.sort(np.concatenate([np.zeros(0, np.int64), *planes]))
+    place, first = np.unique(bits >> 3, return_index=True)
+    if not len(place):
+        return place, place, place, pa.array([], pa.binary())
+    byte = np.bitwise_or.reduceat(1 << (bits & 7), first)
+    eight, start = np.unique(place >> 6, return_index=True)  # all planes of the same eight documents
+    pair, begin = np.unique(eight // (BLOCK // 8), return_index=True)
+    n_docs = np.add.reduceat(np.bitwise_count(np.bitwise_or.reduceat(byte, start)).astype(np.int64), begin)
+    n_links = np.add.reduceat(np.bitwise_count(byte).astype(np.int64) << (place & 63), start[begin])
+    entries = np.empty(len(place), ENTRY)
+    entries["place"], entries["bits"] = place % (BLOCK * 8), byte
+    ends = np.append(start[begin], len(place)) * ENTRY.itemsize
+    bitmaps = pa.Array.from_buffers(pa.binary(), len(pair), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(entries)])
+    return pair, n_docs, n_links, bitmaps
 
 
 def _index(path_a: str, path_b: str, keep_groups: bool, schema: pa.Schema):
@@ -168,24 +181,24 @@ def _index(path_a: str, path_b: str, keep_groups: bool, schema: pa.Schema):
         a, b = tokenizers(path_a, path_b)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts, ids = batch.column("text").to_pylist(), batch.column("doc_id")
-            start = 0
-            while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and end - start < BLOCK and size < BLOCK_SIZE:
-                    size += len(texts[end])
-                    end += 1
-                block, n = Block(texts[start:end], a, b), end - start
-                groups = [*block.groups()]
-                digests = [sha256(g).hexdigest() if g else "" for g in groups]
-                counts = dict(zip(COUNTS, map(pa.array, (block.n_a, block.n_b, block.n_groups, block.n_groups))))
-                yield rows(n, block=pa.array([number] * n), place=pa.array(range(n), pa.int32()), doc_id=ids.slice(start, n),
-                           groups_sha256=pa.array(digests), **counts,
-                           **({"groups": pa.array([g.decode() for g in groups])} if keep_groups else {}))
-                pair, n_docs, n_links, bitmaps = block.postings()
+            ids, sizes = batch.column("doc_id"), pc.utf8_length(batch.column("text")).to_pylist()
+            end = 0
+            while end < len(sizes):
+                start, size, found = end, 0, []
+                while end < len(sizes) and end - start < BLOCK and size < BLOCK_SIZE:
+                    first, held = end, 0
+                    while end < len(sizes) and end - start < BLOCK and held < CHUNK:
+                        held += sizes[end]
+                        end += 1
+                    size, n = size + held, end - first
+                    links = Links(batch.column("text").slice(first, n).to_pylist(), a, b)
+                    found.append(links.keys(first - start))
+                    yield rows(n, block=pa.array([number] * n), place=pa.array(range(first - start, end - start), pa.int32()),
+                               doc_id=ids.slice(first, n), **links.columns(keep_groups))
+                pair, n_docs, n_links, bitmaps = _bitmaps(*map(np.concatenate, zip(*found)))
                 yield rows(len(pair), block=pa.array([number] * len(pair), pa.int64()), pair=pa.array(pair),
                            n_docs=pa.array(n_docs), n_links=pa.array(n_links), bitmaps=bitmaps)
-                number, start = number + 1, end
+                number += 1
     return index
 
 

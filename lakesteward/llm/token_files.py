@@ -33,19 +33,21 @@ _CLOSING = re.compile(r"(?<=[A-Za-z0-9])[,.;:!?]+$")
 class Encoder(dict):
     """Token ids of texts by a tokenizer that never joins characters across white space.
 
-    Maps each piece of text between blanks to the bytes of its ids, so that the tokenizer sees a piece
-    once. Closing punctuation after a letter or digit always has tokens of its own; without it, and
-    with the capitals of plain words lowered where the tokenizer does that too, far fewer pieces are left.
+    Maps each plain word, lower-cased where the tokenizer does that too, to the bytes of its ids, so that the
+    tokenizer sees a word once. Closing punctuation after a letter or digit always has tokens of its own.
     """
 
-    LIMIT, LONGEST = 400_000, 100
+    LIMIT, LONGEST = 1_000_000, 100
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         same = lambda *texts: len({tuple(self._ids(t)) for t in texts}) == 1
         self.any_case = same("Word", "word") and same("A", "a")
         self.by_word = same("a b", "a  b ", "a\nb") and self._ids("ab, c.") == [i for t in ("ab", ",", "c", ".") for i in self._ids(t)]
+        # Words of a-z can go straight to the vocabulary where the steps before it leave them alone.
+        self.direct = all(self._ids(t) == [token.id for token in self.model.tokenize(t)] for t in ("a", "word", "qzxjkv"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -54,18 +56,20 @@ class Encoder(dict):
         return np.array(self._ids(text), self.dtype).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(piece) > self.LONGEST:
-            return self._bytes(piece)
         closing = _CLOSING.search(piece)
         if closing:
-            found = self[piece[:closing.start()]] + self[closing.group()]
-        elif self.any_case and piece.isascii() and piece.isalnum() and not piece.islower() and not piece.isdigit():
-            found = self[piece.lower()]
+            return self[piece[:closing.start()]] + self[closing.group()]
+        word = piece.isascii() and piece.isalpha()
+        if word and self.any_case and not piece.islower():
+            return self[piece.lower()]
+        if word and self.direct and piece.islower():
+            found = np.array([token.id for token in self.model.tokenize(piece)], self.dtype).tobytes()
         else:
             found = self._bytes(piece)
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[piece] = found
+        if len(piece) <= self.LONGEST:
+            if len(self) >= self.LIMIT:
+                self.clear()
+            self[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -139,6 +139,7 @@ def plain_alignment(rows):
 def test_alignment(spark, docs, monkeypatch, block):
     monkeypatch.setattr(alignment, "BLOCK", block)
     monkeypatch.setattr(alignment, "PART", 50)
+    monkeypatch.setattr(alignment, "CHUNK", 100)
     rows = [*plain_alignment((r.doc_id, r.text) for r in docs.collect())]
     assert sum(not r[3] for r in rows) == 3 and any("," in r[4] for r in rows)
     count, holders = Counter(link for r in rows for link in r[3]), Counter(link for r in rows for link in set(r[3]))
