@@ -174,3 +174,16 @@ def diff_counts(before: DataFrame, after: DataFrame) -> DataFrame:
         .alias("rows_added"),
         F.coalesce(F.sum(F.when(F.col("_net") < 0, -F.col("_net"))), F.lit(0)).cast("long")
         .alias("rows_removed"))
+
+
+def rows_without_match(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that no row of ``others`` equals in all of their columns, nulls equal to nulls.
+
+    Repeats in ``others`` are dropped first, so that copies of one row don't meet in one task. Where ``others`` lacks a
+    column, no row has a match.
+    """
+    if not set(rows.columns) <= set(others.columns):
+        return rows
+    known = others.select(*rows.columns).distinct().toDF(*(f"_{i}" for i in range(len(rows.columns))))
+    same = [F.col(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(rows.columns)]
+    return rows.join(known, same, "left_anti")

@@ -375,3 +375,33 @@ def snapshot_diff(spark: SparkSession, warehouse_root: str, snapshot_root: str,
             F.lit(name).alias("table_name"), F.lit(snap).alias("snapshot"),
             "rows_added", "rows_removed"))
     return tables.union_all(parts)
+
+
+def restore_snapshots(spark: SparkSession, warehouse_root: str, snapshot_root: str, as_of: datetime = AS_OF,
+                      names: Sequence[str] = policy.METRIC_TABLES) -> DataFrame:
+    """Roll each table back to its snapshot of the ``as_of`` day; the snapshots stay.
+
+    Returns table_name, status, rows_after (read back) and rows_reverted: the snapshot's rows that had no identical row
+    in the table just before. A table without a snapshot of that day is 'missing' and one that could not be replaced
+    'failed'; both stay as they are and don't stop the others.
+    """
+    day = f"{to_utc(as_of):%Y%m%d}"
+
+    def restore(name: str) -> tuple[str, int, int]:
+        path, snapshot = wh.table_path(warehouse_root, name), f"{snapshot_root.rstrip('/')}/{name}_snap_{day}"
+        if not tables.table_exists(snapshot):
+            return "missing", tables.read_table(spark, path).count(), 0
+        before = tables.read_table(spark, snapshot)
+        reverted = quality.rows_without_match(before, tables.read_table(spark, path)).count()
+        tables.replace_table(before, path)
+        return "restored", tables.read_table(spark, path).count(), reverted
+
+    def left_alone(name: str) -> tuple[str, int | None, int]:
+        try:
+            return "failed", wh.load(spark, warehouse_root, name).count(), 0
+        except Exception:  # neither the table nor its snapshot can be read
+            return "failed", None, 0
+
+    done = wh.per_table(restore, names)
+    rows = [(n, *(left_alone(n) if isinstance(done[n], BaseException) else done[n])) for n in names]
+    return spark.createDataFrame(rows, "table_name string, status string, rows_after bigint, rows_reverted bigint")

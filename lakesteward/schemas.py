@@ -1,6 +1,6 @@
 """Declared schemas of the tables the jobs read and write."""
 
-from pyspark.sql.types import (BinaryType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, FloatType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -29,6 +29,15 @@ AUDIT_ROW = _fields(("collection_name", StringType()), ("file_name", StringType(
 NEW_FILE = _fields(("name", StringType()), ("file_name", StringType()),
                    ("file_hash", StringType()))
 
+# A page of report text in the search index.
+INDEX_ENTRY = _fields(("page_id", LongType()), ("file_hash", StringType()), ("page_no", IntegerType()),
+                      ("text", StringType()), ("vector", ArrayType(FloatType())))
+# What the daily flow did for a report, and what a workbook gave to a metric table.
+PROCESSED_REPORT = _fields(("file_hash", StringType()), ("files", LongType()), ("pages", LongType()),
+                           ("metric_rows", LongType()), ("figures", LongType()))
+WORKBOOK_LOAD = _fields(("name", StringType()), ("table_name", StringType()), ("status", StringType()),
+                        ("rows_loaded", LongType()), ("rows_rejected", LongType()), ("control_total", DoubleType()))
+
 COLLECTION_HISTORY = _fields(
     ("collection_name", StringType()), ("company", StringType()), ("total_files", LongType()),
     ("total_companies", LongType()), ("last_hash", StringType()),

@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ["companies", "lake_objects", "hash_ledger", "fiscal_years", "env_metrics", "financials",
-          "social_metrics", "board_metrics", "market_split", "brand_lines", "drink_volumes", "store_listing"]
+          "social_metrics", "board_metrics", "market_split", "brand_lines", "drink_volumes", "store_listing",
+          "report_pages", "figure_labels"]
 
 
 def norm(v):

@@ -3,7 +3,7 @@ the small copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from lakesteward.plans import audit, governance, ingestion, maintenance, streams
+from lakesteward.plans import audit, governance, ingestion, maintenance, reports, streams
 from lakesteward.plans.sql import reference_sql
 from tests.conftest import data
 from tests.reference import assert_same, duck
@@ -46,6 +46,7 @@ QUERIES = {
     "lake_listing_drift": audit.lake_listing_drift,
     "company_scorecard": audit.company_scorecard,
     "conflicting_emissions": audit.conflicting_emissions,
+    "extract_report_metrics": reports.extract_report_metrics,
     "check_freshness": maintenance.check_freshness,
     "check_not_null": maintenance.check_not_null,
     "check_not_null_all": maintenance.check_not_null_all,
