@@ -7,6 +7,10 @@ shares have no equal neighbour and drop out. The others are sorted, once by the
 and once by the words before them, and each is compared with its neighbours to extend the match to
 the right and to the left. What is cut is extended only by matches with earlier documents.
 
+A match to one side is a repeated passage where it is long enough by itself. Where it takes both sides, they
+may come from different documents, such as two quotes joined by a third author. So the windows of
+``min_words`` words across such a match are counted, and only those that stand in two places are reported.
+
 Scale: the sort is by range over all machines, with ties broken by row, so a passage in very many
 documents spreads over many tasks. Neighbours that meet across tasks are compared afterwards,
 from a few rows at both ends of each task.
@@ -21,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from lakesteward.llm.repeats import covered, with_repeats
 from lakesteward.llm.text import ROW_KEY, gram_hashes, keyed, minimisers, stored, texts, word_hashes
@@ -28,10 +33,12 @@ from lakesteward.llm.text import ROW_KEY, gram_hashes, keyed, minimisers, stored
 GRAM = 8
 WORD = re.compile(rb"[^ \t-\r]+")
 # A span of words, whether an earlier copy exists, and for the sort: the side on which to extend
-# the span (1 right, -1 left, 0 done), the hash of the suffix's first words and the words beyond.
+# the span (1 right, -1 left, 0 done), the hash of the suffix's first words and the words beyond. Spans
+# shorter than a passage also carry their own words. Once extended, key is the side, beyond what was added.
 _SPAN = pa.schema([("_id", pa.int64()), ("_hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
-                   ("spare", pa.bool_()), ("side", pa.int32()), ("key", pa.int64()), ("beyond", pa.binary())])
-_SPAN_DDL = "_id long, _hash long, start int, end int, spare boolean, side int, key long, beyond binary"
+                   ("spare", pa.bool_()), ("side", pa.int32()), ("key", pa.int64()), ("beyond", pa.binary()), ("inside", pa.binary())])
+_SPAN_DDL = "_id long, _hash long, start int, end int, spare boolean, side int, key long, beyond binary, inside binary"
+_WINDOW = pa.schema([("_id", pa.int64()), ("_hash", pa.int64()), ("start", pa.int32()), ("window", pa.int64())])
 _ORDER = ["side", "key", "beyond", *ROW_KEY, "start"]
 
 
@@ -54,6 +61,23 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SPAN)], schema=_SPAN)
 
 
+def _common(one: np.ndarray, other: np.ndarray) -> int:
+    """How many leading values two arrays share."""
+    size, at, most = 64, 0, min(len(one), len(other))
+    while at < most:
+        differ = np.flatnonzero(one[at:at + size][:most - at] != other[at:at + size][:most - at])
+        if len(differ):
+            return at + int(differ[0])
+        at, size = at + size, 2 * size
+    return most
+
+
+def _both(words: np.ndarray, one: int, other: int, min_words: int) -> list[tuple[int, int, bool]]:
+    """The passage that a text has around both of these places, if it is long enough; the later one is spare."""
+    after, before = _common(words[one:], words[other:]), _common(words[:one][::-1], words[:other][::-1])
+    return [(at - before, at + after, at == other) for at in (one, other)] if before + after >= min_words else []
+
+
 def _mark(min_words: int):
     """The matched suffixes of each text, with the words after and before their first words.
 
@@ -72,13 +96,16 @@ def _mark(min_words: int):
                 known = dict(zip(batch.column("key")[i].as_py(),
                                  zip(batch.column("first")[i].as_py(), batch.column("holders")[i].as_py())))
                 codes = (words >> np.uint64(32)).astype(">u4")
-                spans, seen, last = [], set(), None
+                spans, seen, last = [], {}, None
                 for start, key in zip(at.tolist(), keys.view(np.int64).tolist()):
                     kind = None
                     if key in known:
                         first, holders = known[key]
                         kind = (holders, not first or key in seen)
-                        seen.add(key)
+                        if key in seen and kind != last:
+                            for place, other, spare in _both(words, seen[key], start, min_words):
+                                rows.append((ids[i], hashes[i], place, other, spare, 0, None, None, None))
+                        seen[key] = start
                         if kind == last:
                             spans[-1][1:3] = start + prefix, key
                         else:
@@ -86,8 +113,9 @@ def _mark(min_words: int):
                     last = kind
                 for start, end, right, left, spare in spans:
                     own = (ids[i], hashes[i], start, end, spare)
-                    rows.append((*own, 1, right, codes[end:end + reach].tobytes()))
-                    rows.append((*own, -1, left, codes[max(0, start - reach):start][::-1].tobytes()))
+                    inside = codes[start:end].tobytes() if end - start < min_words else None
+                    rows.append((*own, 1, right, codes[end:end + reach].tobytes(), inside))
+                    rows.append((*own, -1, left, codes[max(0, start - reach):start][::-1].tobytes(), inside))
                 if len(rows) > 50_000:
                     yield _batch(rows)
                     rows = []
@@ -114,8 +142,9 @@ class _Suffix:
 
     def spans(self) -> Iterator[tuple]:
         """The extended span. A spare one grows only by what an earlier row has, so that one copy stays."""
-        one, text, start, end, spare, side = self.row[:6]
-        grown = lambda more, spare: (one, text, start - more * (side < 0), end + more * (side > 0), spare, 0, None, None)
+        one, text, start, end, spare, side, _, beyond, inside = self.row
+        grown = lambda more, spare: (one, text, start - more * (side < 0), end + more * (side > 0), spare, 0, side,
+                                     beyond[:4 * more] if inside and more else None, inside)
         if spare and (self.earlier or side > 0):
             yield grown(self.earlier, True)
         if self.any > self.earlier * spare or side > 0 and not spare:
@@ -136,6 +165,9 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out, open, last, first_group = [], [], None, True
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if not row[5]:
+                out.append(row)
+                continue
             shared = 0
             if last is not None and row[5:7] == last.row[5:7]:
                 shared = _shared(last.row[7], row[7])
@@ -167,13 +199,45 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(out)
 
 
+def _windows(min_words: int):
+    """Every window that begins before a span, with where it starts and a hash of its words."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for one, text, first, _, left, inside, right in zip(*(column.to_pylist() for column in batch.columns)):
+                start = first - len(left) // 4
+                codes = np.frombuffer(left, ">u4")[::-1].tobytes() + inside + (right or b"")
+                for at in range(start, min(first, start + len(codes) // 4 - min_words + 1)):
+                    rows.append((one, text, at, xxh64_intdigest(codes[4 * (at - start):4 * (at - start + min_words)]) - (1 << 63)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, _WINDOW.types)],
+                                             schema=_WINDOW)
+    return windows
+
+
+def _confirmed(extended: DataFrame, min_words: int) -> DataFrame:
+    """The windows across short spans that stand in two places, as spans; spare where that isn't the first one."""
+    added = F.when(F.col("key") < 0, 1) * F.octet_length("beyond") / 4
+    after = F.when(F.col("key") > 0, 1) * F.octet_length("beyond") / 4
+    longest = lambda side: F.max_by(F.when(F.col("key") == side, F.col("beyond")), F.when(F.col("key") == side, F.octet_length("beyond")))
+    both = (extended.filter("beyond is not null")
+            .groupBy(*ROW_KEY, (F.col("start") + F.coalesce(added, F.lit(0))).cast("int").alias("first"),
+                     (F.col("end") - F.coalesce(after, F.lit(0))).cast("int").alias("last"))
+            .agg(longest(-1).alias("left"), F.first("inside").alias("inside"), longest(1).alias("right"))
+            .filter(F.octet_length("left") + F.octet_length("inside") + F.coalesce(F.octet_length("right"), F.lit(0))
+                    >= 4 * min_words))
+    windows = stored(both.mapInArrow(_windows(min_words), "_id long, _hash long, start int, window long"), "windows")
+    place = F.struct(*ROW_KEY, "start")
+    twice = windows.groupBy("window").agg(F.min(place).alias("least"), F.max(place).alias("greatest")).filter("least != greatest")
+    return windows.join(twice, "window").select(
+        *ROW_KEY, "start", (F.col("start") + min_words).alias("end"), (F.col("least") != place).alias("spare"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The words of every document that belong to passages found elsewhere, same text included.
 
     ``docs`` has a row key and text. Returns the row key and the arrays ``starts``, ``ends`` and
     ``spare`` of its spans; all words of a spare span are also in an earlier copy, by document id.
-    Together the spans cover each repeated passage of at least ``min_words`` words; shorter
-    repeats may be among them, so only joined spans of that length count.
+    Together the spans cover each repeated passage of at least ``min_words`` words, and nothing else.
     """
     if min_words < 2 * GRAM:
         raise ValueError(f"min_words must be at least {2 * GRAM}")
@@ -183,7 +247,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                    "passages")
     # A few rows per task: small enough for one task.
     across = spans.filter("side != 0").coalesce(1).sortWithinPartitions(*_ORDER).mapInArrow(_extend, _SPAN_DDL)
-    return (spans.union(across).filter("side = 0").groupBy(*ROW_KEY)
+    extended = spans.union(across).filter("side = 0")
+    long = extended.filter(F.col("end") - F.col("start") >= min_words).select(*ROW_KEY, "start", "end", "spare")
+    return (long.union(_confirmed(extended, min_words)).groupBy(*ROW_KEY)
             .agg(F.collect_list(F.struct("start", "end", "spare")).alias("spans"))
             .select(*ROW_KEY, F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"), "spans.spare"))
 

@@ -56,7 +56,7 @@ def test_passages_cover_every_long_repeat_and_one_copy_stays(spark):
     by_id = {r.doc_id: r for r in got.values()}
     for row, (words, mask) in zip(rows, repeated([r[1] for r in rows], 50)):
         found = {i for p in by_id[row[0]].passages for i in range(p.start, p.end)}
-        assert {i for i, gone in enumerate(mask) if gone} <= found
+        assert {i for i, gone in enumerate(mask) if gone} == found
     assert by_id[21].passages == by_id[22].passages == []  # nothing in them repeats
     kept = keep_one_copy(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]), 50)
     assert kept.columns == docs.columns
@@ -87,10 +87,27 @@ def test_words_around_an_earlier_quote_stay_once(spark, partitions):
     assert not any(any(mask) for _, mask in repeated(kept, 50))
 
 
+@pytest.mark.parametrize("size", [30, 40, 49, 50])
+def test_joined_quotes_are_no_passage(spark, size):
+    rng = random.Random(size)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for i in range(40):  # made-up texts: a third author joins quotes of two others, which overlap in half of the cases
+        one, other, shared = words(120), words(120), 10 * (i % 2)
+        other[60:60 + shared] = one[20 + size - shared:20 + size]
+        joined = one[20:20 + size] + other[60 + shared:60 + size]
+        rows += [(3 * i + n, " ".join(t), *made_up_rows()[0][2:]) for n, t in enumerate((one, other, words(9) + joined + words(9)))]
+    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), 50).collect()}
+    for row, (_, mask) in zip(rows, repeated([r[1] for r in rows], 50)):
+        assert {i for i, gone in enumerate(mask) if gone} == {i for p in got[row[0]].passages for i in range(p.start, p.end)}
+        if not any(mask):
+            assert got[row[0]].kept_text == row[1]
+
+
 def test_earlier_matches_across_tasks_match_all_pairs():
     rng = random.Random(6)
     code = lambda: b"".join(rng.choice([b"aaaa", b"bbbb"]) for _ in range(rng.randrange(5, 9)))
-    rows = [(i, 0, 100, 126, True, 1, rng.randrange(3), code()) for i in range(400)]
+    rows = [(i, 0, 100, 126, True, 1, rng.randrange(3), code(), None) for i in range(400)]
     rng.shuffle(rows)
     rows.sort(key=lambda r: r[5:8] + r[:3])
     run = lambda part: [r for b in suffix_dedup._extend([suffix_dedup._batch(part)]) for r in zip(*(c.to_pylist() for c in b.columns))]
