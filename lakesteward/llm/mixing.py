@@ -11,6 +11,7 @@ driver.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -172,9 +173,12 @@ def _ratios(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> Dat
         sums = sums.reshape(factors.shape)
         raked = rake(sums * factors, [np.array(of_lang), np.array(of_topic)])
         factors = np.divide(raked, sums, out=np.zeros_like(sums), where=sums > 0)
+        last = before
         if np.abs(raked - before).max() < 1e-7:
             break
         before = raked
+    else:
+        warnings.warn(f"the shares of the mixture still changed by {np.abs(raked - last).max():.1e} after {ROUNDS} rounds")
     total = cells.agg(F.sum("words")).first()[0]
     return (sources.mapInArrow(_scaled(factors.ravel(), True), "source string, kind long, words double, factor double")
             .join(F.broadcast(kinds), "kind").select(*ATTRIBUTES, "words", (F.col("factor") * total).alias("ratio")))
@@ -196,14 +200,16 @@ def _multiple(cells: DataFrame, fraction: float) -> float:
 
 
 def sampling_chances(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
-                     fraction: float | None = None) -> DataFrame:
+                     fraction: float | None = None, thin: bool = False) -> DataFrame:
     """Add ``topic``, ``n_words``, ``chance`` and ``sampled`` to every document.
 
     ``targets`` may give shares of the words by ``source``, ``lang`` or ``topic``; values that it doesn't
     name share what is left to one, in their present proportion. An attribute without targets is evened
-    out: its shares are raised to the power 0.7. Only combinations with more than their share are
-    thinned, down to it; the others are taken whole. With ``fraction``, about that part of all words is
-    sampled instead, for a smaller budget. A document's draw depends on its id and text.
+    out: its shares are raised to the power 0.7. As many words are sampled as meet all targets: the combination
+    that is scarcest for its share is taken whole. With ``thin``, only combinations with more than
+    their share are thinned, down to it, and all others are taken whole: this keeps more text but misses the targets.
+    With ``fraction``, about that part of all words is sampled, and combinations that are too scarce for
+    it are taken whole. ``mixture_shares`` tells what shares come out. A document's draw depends on its id and text.
 
     A null source or language is a value like any other. Null and empty texts have no words and the
     chance of their combination. Repeated rows are drawn together. An empty table gives an empty
@@ -220,7 +226,10 @@ def sampling_chances(docs: DataFrame, targets: Mapping[str, Mapping[str, float]]
         chances = cells.withColumn("chance", F.lit(1.0))
     else:
         ratios = stored(_ratios(cells, targets or {}), "ratios")
-        multiple = 1.0 if fraction is None else _multiple(ratios, fraction)
+        if fraction is not None:
+            multiple = _multiple(ratios, fraction)
+        else:
+            multiple = 1.0 if thin else 1 / ratios.agg(F.max("ratio")).first()[0]
         # Rounded, so that shares that are met already give a chance of exactly one.
         chances = ratios.withColumn("chance", F.least(F.lit(1.0), F.round(F.col("ratio") * multiple, 9)))
     names = [f"_of_{a}" for a in ATTRIBUTES]
@@ -229,3 +238,13 @@ def sampling_chances(docs: DataFrame, targets: Mapping[str, Mapping[str, float]]
     return (known.withColumns({n: value[a] for n, a in zip(names, ATTRIBUTES)}).join(chances, names)
             .withColumn("sampled", draw < F.col("chance"))
             .select(*docs.columns, F.col("_topic").alias("topic"), F.col("_words").alias("n_words"), "chance", "sampled"))
+
+
+def mixture_shares(chances: DataFrame, attribute: str) -> DataFrame:
+    """How the words are shared among the values of an attribute: ``present``, ``expected`` by chances, and ``sampled``."""
+    words = F.greatest("n_words", F.lit(1))
+    sums = chances.groupBy(attribute).agg(F.sum(words).alias("present"), F.sum(words * F.col("chance")).alias("expected"),
+                                          F.sum(F.when(F.col("sampled"), words).otherwise(0)).alias("sampled"))
+    columns = ("present", "expected", "sampled")
+    total = sums.agg(*(F.sum(c).alias(f"_{c}") for c in columns))  # one row
+    return sums.join(F.broadcast(total), how="cross").select(attribute, *(F.try_divide(c, F.col(f"_{c}")).alias(c) for c in columns))

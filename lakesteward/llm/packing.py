@@ -33,26 +33,31 @@ SLOTS = 4
 NULL, OTHER = "\0null", "\0other"
 
 
-def load_encoder(path: str) -> Callable[[str], np.ndarray]:
+def load_encoder(path: str, markers: bool = False) -> Callable[[str], np.ndarray]:
     """A function from text to token ids for a byte-level BPE vocabulary in a tokenizer JSON file.
 
-    Strings of special tokens in a text are ordinary text.
+    With ``markers``, the strings of special tokens in a text become those tokens; otherwise they are ordinary text.
     """
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        whole = json.load(file)
+    model, special = whole["model"], {token["content"]: token["id"] for token in whole["added_tokens"] if markers}
     # The vocabulary writes bytes that don't print as characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
     ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)
              and not re.fullmatch(r"<\|.*\|>", token)}
-    encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), dtype="<u4")
+    encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        marked = any(marker in text for marker in special)
+        return np.array(encoding.encode(text, allowed_special="all") if marked else encoding.encode_ordinary(text), dtype="<u4")
+    return encode
 
 
 def _tokenize(path: str, end_id: int):
     """Token ids of each document, its queue, and where it starts among this task's rows of the queue."""
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, places = load_encoder(path), TaskContext.get().partitionId(), {}
+        encode, part, places = load_encoder(path, markers=True), TaskContext.get().partitionId(), {}
         for batch in batches:
             ids, starts = [], []
             for text, queue in zip(batch.column("text"), batch.column("queue").to_pylist()):
@@ -144,7 +149,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, shares: Mapping[st
          end_id: int = 0, keep_ids: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
-    Each document is its token ids and ``end_id``. ``shares`` gives the part of each sequence that
+    Each document is its token ids and ``end_id``; strings of special tokens in a text become those tokens. ``shares`` gives the part of each sequence that
     a source should fill, in any unit; without it, sources fill their share of all tokens, so
     all run out together; each source that it doesn't name gets the least share in it. When a source
     runs out, the others take its slots, so every token is packed once.

@@ -22,7 +22,6 @@ def test_packing_round_trip_and_mixture(spark):
     rows = [(i, r[1], "en", None if i % 7 == 0 else f"s{i % 3}", *r[4:]) for i, r in enumerate(made_up_rows())]
     rows.append((99, "<|endoftext|> it's   12\n\n ok \u2009 " + " " * 5000, *rows[0][2:]))
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     expected = {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(spark.createDataFrame(rows, SCHEMA).repartition(3), VOCABULARY, 64).collect():
@@ -94,7 +93,7 @@ def test_raking_meets_targets(spark):
     for axis, target in enumerate(targets):
         assert np.allclose(raked.sum(tuple(i for i in range(3) if i != axis)), target)
     docs = spark.createDataFrame(made_up_rows(), SCHEMA)
-    got = mixing.sampling_chances(docs, {"lang": {"en": 0.5}})
+    got = mixing.sampling_chances(docs, {"lang": {"en": 0.5}}, thin=True)
     assert got.count() == docs.count() and got.filter("chance < 0 or chance > 1 or sampled is null").count() == 0
     assert mixing.sampling_chances(docs.limit(0)).count() == 0
 
@@ -113,6 +112,17 @@ def test_topics_are_fitted_on_all_documents(spark):
     assert len(mixing.fit_topics(docs.limit(3).union(docs.limit(3)))) == 3
 
 
+@pytest.mark.parametrize("share", [0.5, 0.9])
+def test_named_targets_are_met(spark, share):
+    # Made-up texts: source a has a sixth of all words.
+    rows = [(i, " ".join(f"w{i * j % 89}" for j in range(40)), "en", "a" if i % 6 == 0 else "b", None, None, None) for i in range(3000)]
+    present = {a: {"none": 0.0} for a in ("lang", "topic")}
+    got = mixing.sampling_chances(spark.createDataFrame(rows, SCHEMA), {"source": {"a": share, "b": 1 - share}} | {"lang": present["lang"]})
+    shares = {r.source: r for r in mixing.mixture_shares(got, "source").collect()}
+    assert shares["a"].present == pytest.approx(1 / 6, rel=1e-6) and shares["a"].expected == pytest.approx(share, abs=1e-4)
+    assert shares["a"].sampled == pytest.approx(share, abs=0.06) and got.agg(F.max("chance")).first()[0] == pytest.approx(1)
+
+
 def test_nothing_is_thinned_where_shares_are_met(spark):
     docs = spark.createDataFrame(made_up_rows(), SCHEMA)
     present = {a: {"none": 0.0} for a in mixing.ATTRIBUTES}  # all others keep their present shares
