@@ -32,7 +32,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin out sources, languages and topics that have more than their share; keep all others whole."""
-    return mixing.sampling_chances(docs).filter("sampled").select(*docs.columns)
+    return mixing.sampling_chances(docs, thin=True).filter("sampled").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
