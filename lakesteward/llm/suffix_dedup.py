@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from lakesteward.llm.repeats import covered, with_repeats
 from lakesteward.llm.text import ROW_KEY, gram_hashes, keyed, minimisers, stored, texts, word_hashes
@@ -200,17 +199,21 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(min_words: int):
-    """Every window that begins before a span, with where it starts and a hash of its words."""
+    """Every window that reaches beyond both sides of a short span, with where it starts and a hash of its words."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for one, text, first, _, left, inside, right in zip(*(column.to_pylist() for column in batch.columns)):
-                start = first - len(left) // 4
-                codes = np.frombuffer(left, ">u4")[::-1].tobytes() + inside + (right or b"")
-                for at in range(start, min(first, start + len(codes) // 4 - min_words + 1)):
-                    rows.append((one, text, at, xxh64_intdigest(codes[4 * (at - start):4 * (at - start + min_words)]) - (1 << 63)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, _WINDOW.types)],
-                                             schema=_WINDOW)
+            left, inside, right = (batch.column(c).to_pylist() for c in ("left", "inside", "right"))
+            first, before, own, after = (batch.column("first").to_numpy(), *(np.array([*map(len, c)], np.int64) // 4 for c in (left, inside, right)))
+            codes = b"".join(part for row in zip((np.frombuffer(x, ">u4")[::-1].tobytes() for x in left), inside, right) for part in row)
+            hashes = gram_hashes(np.frombuffer(codes, ">u4").astype(np.uint64), min_words)
+            sizes = before + own + after
+            low, high = np.maximum(before + own - min_words + 1, 0), np.minimum(before, sizes - min_words + 1)
+            count = np.maximum(high - low, 0)
+            row = np.repeat(np.arange(len(count)), count)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + low[row]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(row)) for c in ROW_KEY), pa.array((first - before)[row] + at, pa.int32()),
+                 pa.array(hashes[(np.cumsum(sizes) - sizes)[row] + at].view(np.int64))], schema=_WINDOW)
     return windows
 
 
@@ -223,8 +226,7 @@ def _confirmed(extended: DataFrame, min_words: int) -> DataFrame:
             .groupBy(*ROW_KEY, (F.col("start") + F.coalesce(added, F.lit(0))).cast("int").alias("first"),
                      (F.col("end") - F.coalesce(after, F.lit(0))).cast("int").alias("last"))
             .agg(longest(-1).alias("left"), F.first("inside").alias("inside"), longest(1).alias("right"))
-            .filter(F.octet_length("left") + F.octet_length("inside") + F.coalesce(F.octet_length("right"), F.lit(0))
-                    >= 4 * min_words))
+            .filter(F.octet_length("left") + F.octet_length("inside") + F.octet_length("right") >= 4 * min_words))
     windows = stored(both.mapInArrow(_windows(min_words), "_id long, _hash long, start int, window long"), "windows")
     place = F.struct(*ROW_KEY, "start")
     twice = windows.groupBy("window").agg(F.min(place).alias("least"), F.max(place).alias("greatest")).filter("least != greatest")
