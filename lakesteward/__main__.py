@@ -1,6 +1,8 @@
 """Command line: run the jobs (or one query) with spark-submit or python -m lakesteward.
 
     python -m lakesteward ingest   --lake /data/lake --ledger /data/wh/hash_ledger.parquet
+    python -m lakesteward process  --lake /data/lake --warehouse /data/wh
+    python -m lakesteward load     --workbooks /data/workbooks.parquet --warehouse /data/wh
     python -m lakesteward maintain --warehouse /data/wh --as-of 2024-02-01T02:00:00
     python -m lakesteward govern   --warehouse /data/wh --output /data/governance
     python -m lakesteward query detect_revisions --warehouse /data/wh --output /data/out
@@ -12,7 +14,7 @@ import argparse
 from datetime import datetime, timezone
 
 from lakesteward import policy
-from lakesteward.plans import audit, governance, ingestion, maintenance, streams
+from lakesteward.plans import audit, governance, ingestion, maintenance, reports, streams
 from lakesteward.session import build_session
 
 # Read-only queries over a warehouse folder, by name.
@@ -35,6 +37,8 @@ QUERIES = {
         "detect_revisions", "latest_metric_values", "revisions_by_metric", "revision_magnitude",
         "approx_reports_per_year", "approx_emission_quantiles", "union_ledgers",
         "collection_rollup", "rebuild_collection_history")},
+    "extract_report_metrics": reports.extract_report_metrics,
+    "index_report_vectors": reports.index_report_vectors,
     "streaming_inventory": streams.streaming_inventory,
     "streaming_revisions": streams.streaming_revisions,
     "streaming_dedup_metrics": streams.streaming_dedup_metrics,
@@ -56,6 +60,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--ledger", required=True)
     p.add_argument("--collection", default=policy.DEFAULT_COLLECTION)
     p.add_argument("--as-of")
+    p = sub.add_parser("process", help="index, extract, record and archive new reports")
+    p.add_argument("--lake", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--as-of")
+    p = sub.add_parser("load", help="load workbooks of extracted metrics, a table of name, time_created and content")
+    p.add_argument("--workbooks", required=True)
+    p.add_argument("--warehouse", required=True)
     p = sub.add_parser("maintain", help="gates, dedup, snapshots, type 1 and type 2 updates")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--as-of")
@@ -77,6 +88,10 @@ def main(argv: list[str] | None = None) -> None:
         new = ingestion.run_ingestion(spark, args.lake, args.ledger, args.collection,
                                       _time(args.as_of))
         print(f"{new.count()} new files")
+    elif args.command == "process":
+        reports.process_new_reports(spark, args.lake, args.warehouse, as_of=_time(args.as_of)).show(truncate=False)
+    elif args.command == "load":
+        reports.load_extracted_metrics(spark, spark.read.parquet(args.workbooks), args.warehouse).show(truncate=False)
     elif args.command == "maintain":
         maintenance.run_maintenance(spark, args.warehouse, _time(args.as_of)).show(truncate=False)
     elif args.command == "govern":

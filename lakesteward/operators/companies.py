@@ -35,7 +35,7 @@ def company_scorecard(companies: DataFrame, fiscal_years: DataFrame, metrics: di
     """One row per company and year with its newest stated figures and the change in emissions.
 
     ``metrics`` holds the tables of SCORECARD. Of several values the one extracted last counts, on
-    ties the greatest. Values are reduced per report and year before they meet the companies, so a
+    ties the greatest. A company listed twice is one company. Values are reduced per report and year before they meet the companies, so a
     report with very many revisions is one row in the join.
     """
     names = [name for columns in SCORECARD.values() for name in columns]
@@ -51,7 +51,7 @@ def company_scorecard(companies: DataFrame, fiscal_years: DataFrame, metrics: di
     year_before = Window.partitionBy("company_id").orderBy("Year").rangeBetween(-1, -1)
     change = _percent_change(F.col("Carbon_emissions"), F.max("Carbon_emissions").over(year_before))
     return (yearly.withColumn("carbon_change_pct", change)
-            .join(companies.select("company_id", "company_name"), "company_id", "left")
+            .join(companies.groupBy("company_id").agg(F.min("company_name").alias("company_name")), "company_id", "left")
             .select("company_id", "Year", "company_name", "Carbon_emissions", "carbon_change_pct", *names[1:]))
 
 

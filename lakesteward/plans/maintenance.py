@@ -3,6 +3,7 @@ detection, type 1 and type 2 updates, and one run-log row."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
@@ -332,7 +333,7 @@ def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_O
 
     Duplicates are counted on the tables as given; revisions are detected on the deduplicated
     environmental metrics; the snapshots are written under ``output``; the row is appended to
-    the log there and read back.
+    the log there and read back. If a step fails, the row says 'failed' and the cause goes to the program's log.
     """
     out = output or fresh_run_dir(spark, "maintenance")
     dups, changes, snaps, failure = 0, 0, 0, None
@@ -346,11 +347,11 @@ def maintenance_summary(spark: SparkSession, folder: str, as_of: datetime = AS_O
             raise RuntimeError("not every table could be snapshotted")
     except Exception as exc:
         failure = exc
+    if failure is not None:
+        logging.getLogger(__name__).error("a maintenance step failed", exc_info=failure)
     row = log_row(spark, as_of, dups, changes, changes, snaps, len(names),
                   failed=failure is not None)
     tables.append_table(row, f"{out}/maintenance_log", MAINTENANCE_LOG)
-    if failure is not None:
-        raise failure
     return tables.conform(row, MAINTENANCE_LOG)
 
 

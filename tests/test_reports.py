@@ -198,3 +198,15 @@ def test_snapshots_are_restored(spark, warehouse):
                        ("market_split", "missing", sizes["market_split"], 0)}
     back = wh.load(spark, warehouse, "env_metrics")
     assert back.exceptAll(env).count() == 0 == env.exceptAll(back).count()
+
+
+def test_a_failed_step_gives_a_failed_row(spark, warehouse):
+    row = maintenance.maintenance_summary(spark, warehouse, names=[*policy.METRIC_TABLES, "no_such_table"]).first()
+    assert (row.status, row.snapshots_count) == ("failed", 8)
+
+
+def test_repeated_companies_change_nothing_in_the_scorecard(spark):
+    from lakesteward.operators.companies import company_scorecard
+    frames = wh.load_many(spark, data("sf0.001"), ["companies", "fiscal_years", "env_metrics", "financials", "social_metrics", "board_metrics"])
+    listed, years = frames.pop("companies"), frames.pop("fiscal_years")
+    assert company_scorecard(listed.union(listed), years, frames).count() == company_scorecard(listed, years, frames).count() > 0
