@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.llm.components import connected_components
+from lakesteward.llm.components import connected_components, join_groups
 from lakesteward.llm.text import ROW_KEY, keyed, stored, texts
 
 BITS = 64
@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     kind = dict(docs.dtypes)["doc_id"]
     made = stored(docs.select("doc_id", *ROW_KEY, "text").mapInArrow(
         _fingerprints(shingle), f"doc_id {kind}, _id long, _hash long, fingerprint long"), "fingerprints")
-    nodes = made.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    nodes = stored(made.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "nodes")
     sample = nodes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"]
     # Two fixed values, so that there is always something to estimate from.
     probes = plan_probes(np.append(sample.to_numpy(np.int64), [0, -1]), nodes.count(), distance)
@@ -184,10 +184,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
              .repartition("mask", "bucket").sortWithinPartitions("mask", "bucket")
              .mapInArrow(_link(distance), "a long, b long"))
     groups = connected_components(found).withColumnRenamed("node", "fingerprint")
-    grouped = nodes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (made.join(grouped.select("fingerprint", "component").join(least, "component"), "fingerprint")
-            .select(*ROW_KEY, "doc_id", "fingerprint", "component_id"))
+    grouped = stored(nodes.join(groups, "fingerprint", "left")
+                     .withColumn("component", F.coalesce("component", "fingerprint")), "grouped")
+    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n"))
+    # One large component, or one text with very many copies, must not end in a single task.
+    named = stored(join_groups(grouped, least, "component").select("fingerprint", "component_id", "n"), "components")
+    return join_groups(made, named, "fingerprint").select(*ROW_KEY, "doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -201,5 +203,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
             .agg(F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.struct(*ROW_KEY))).alias("row"))
             .select("row.*"))
     text = F.coalesce("text", F.lit(""))
-    own = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_hash": F.xxhash64("doc_id", text)})
-    return own.join(kept, ROW_KEY).dropDuplicates(ROW_KEY).select(*docs.columns)
+    own = docs.select(F.struct("*").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"),
+                      F.xxhash64("doc_id", text).alias("_hash"))
+    return own.join(kept, ROW_KEY).dropDuplicates(ROW_KEY).select("document.*")

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lakesteward.llm import substring_dedup, suffix_dedup
+from lakesteward.llm import components, substring_dedup, suffix_dedup
 from lakesteward.llm.simhash import drop_near_duplicates, near_duplicates, plan_probes
 from lakesteward.llm.substring_dedup import remove_repeated_windows
 from lakesteward.llm.suffix_dedup import keep_one_copy, remove_repeated_passages
@@ -153,6 +153,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
 
 
+@pytest.mark.parametrize("largest", [1, 1000])
+def test_components_of_stars_and_paths(spark, monkeypatch, largest):
+    monkeypatch.setattr(components, "LARGEST", largest)
+    links = [(50, i) for i in range(300)] + [(i, i + 1) for i in range(1000, 1012)] + [(7, 400), (900, 900), (400, 7), (401, 400)]
+    got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 0 for i in [*range(1, 300), 400, 401]} | {i: 1000 for i in range(1001, 1013)}
+
+
+def test_kept_documents_keep_columns_of_any_name(spark):
+    rows = [(1, "a b c", 7, "x"), (2, "a b c", 8, None), (3, "something else entirely", 9, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _hash string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == [rows[0], rows[2]]
+
+
 @pytest.mark.parametrize("n", [10, 10**9])
 def test_probes_find_every_pair_within_the_distance(n):
     import numpy as np
