@@ -154,18 +154,16 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
         assert (r.one == r.other) or a != b
 
 
-def test_tables_that_never_peel_are_counted_exactly(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "SIZES", ((0, 6),))
-    pairs = spark.createDataFrame([(0, [*range(500)], [*range(100, 700)]), (1, [1], [1]), (2, [], [])],
-                                  "pair long, one array<long>, other array<long>")
-    assert {r.pair: r.likeness for r in fingerprints.likeness(pairs).collect()} == pytest.approx({0: 400 / 700, 1: 1, 2: 1})
-
-
-def test_digests_spread_over_any_number_of_tables(spark):
-    digests = [i << 40 for i in range(20000)]
-    pairs = spark.createDataFrame([(digests, digests[:9], 150)], "one array<long>, other array<long>, parts int").selectExpr("0L pair", "*")
-    sizes = [r[0] for r in fingerprints._split(fingerprints._split(pairs, 1), 2).select(F.size("one")).collect()]
-    assert len(sizes) == 150 ** 2 and sum(sizes) == 20000 and max(sizes) < 12
+def test_likeness_follows_from_two_fingerprints(spark):
+    lists = {0: ([*range(500)], [*range(20, 510)]), 1: ([1], [1]), 2: ([], []), 3: ([*range(40)], []), 4: ([5], [*range(3000)])}
+    rows = [(k, *v) for k, v in lists.items()]
+    made = fingerprints.fingerprints(spark.createDataFrame(rows, "k int, one array<long>, other array<long>"), "k", ["one", "other"])
+    strings = {r.k: (r.one, r.other) for r in made.collect()}
+    assert {k for k in lists if k in strings} == {0, 1, 3, 4}  # nothing to compare in 2
+    got = {r.k: (r.found, r.left > 0) for r in fingerprints.differences(
+        spark.createDataFrame([(k, *v) for k, v in strings.items()], "k int, one string, other string"), ["k"]).collect()}
+    assert got[0] == (30, False) and 1 not in got and got[3] == (40, False)
+    assert got[4][1]  # far too many differences for the smaller table
 
 
 def test_chats_keep_the_longest_snapshot(spark):
