@@ -38,7 +38,7 @@ def rank_revisions(df: DataFrame, keys: Sequence[str] = KEYS, order_by: Sequence
     """Every row with ``rn``: 1 for the newest revision of its key, counting up.
 
     Null keys form groups of their own (nulls equal to nulls), as in SQL's PARTITION BY. The
-    numbering is cut into days, so a key holding a large share of the rows is numbered by
+    numbering of a key that holds a large share of the rows is cut into slices, for
     several tasks (see :mod:`lakesteward.operators.numbering`).
     """
     cols = [*keys, *columns, *[c for c in order_by if c not in columns]]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakesteward.operators.numbering import DAY, skew_safe_row_number
+from lakesteward.operators import numbering
+from lakesteward.operators.numbering import skew_safe_row_number
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -24,12 +25,13 @@ def rows():
     return out
 
 
-@pytest.mark.parametrize("width", [60_000_000, DAY, 100 * DAY])
-def test_equals_row_number(spark, width):
+@pytest.mark.parametrize("sample, slice_", [(100_000, 100), (2000, 5), (10, 100)])
+def test_equals_row_number(spark, monkeypatch, sample, slice_):
+    monkeypatch.setattr(numbering, "SAMPLE", sample)
+    monkeypatch.setattr(numbering, "SLICE", slice_)
     df = spark.createDataFrame(rows(), "Hash string, Year bigint, v double, "
                                        "processed_at timestamp, load_seq bigint")
-    got = skew_safe_row_number(df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)],
-                               width=width)
+    got = skew_safe_row_number(df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)])
     w = Window.partitionBy("Hash", "Year").orderBy(F.col("processed_at").desc(),
                                                    F.col("load_seq").desc())
     want = df.withColumn("rn", F.row_number().over(w))
@@ -49,7 +51,24 @@ def test_balanced_path_on_the_metric_tables(spark, sf):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_ascending_order_puts_nulls_first(spark):
+def test_ascending_order_puts_nulls_first(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "SLICE", 1)
     df = spark.createDataFrame([("a", v) for v in (3, None, 1, 200)], "k string, v bigint")
-    got = skew_safe_row_number(df, ["k"], [("v", False)], width=2).orderBy("rn").collect()
+    got = skew_safe_row_number(df, ["k"], [("v", False)]).orderBy("rn").collect()
     assert [(r.v, r.rn) for r in got] == [(None, 1), (1, 2), (3, 3), (200, 4)]
+
+
+def test_a_key_loaded_in_one_second_is_split_and_the_table_shuffled_once(spark, capsys):
+    df = spark.range(50_000).selectExpr("id div 1000000 k", f"timestamp_micros({int(T0.timestamp())}000000 + id div 100) t", "id")
+    got = skew_safe_row_number(df, ["k"], [("t", True), ("id", True)])
+    assert got.filter("rn != 50000 - id").count() == 0
+    got.explain()
+    plan = capsys.readouterr().out
+    # One shuffle for the rows; the others only move the sums of slices.
+    assert plan.count("Exchange hashpartitioning(k") == 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = got.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in sizes) < 25_000
