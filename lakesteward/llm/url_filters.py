@@ -2,7 +2,8 @@
 
 A rule is a regular expression and the literal tokens that any matching URL must hold. Each rule is
 indexed by the one that the fewest URLs have. The tokens of a URL fetch its candidate rules from
-that index, and only those run their expressions, so thousands of rules cost little.
+that index, and only those run their expressions, so thousands of rules cost little. Rules that
+need no token are candidates for every URL.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.llm.components import join_groups
+from lakesteward.llm.text import stored
+
+# Stands for the token of rules that need none; every URL has it.
+ANY = ""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -68,25 +74,27 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = SITES + TOPICS, default
 
     A null URL, or one without ``://``, has an empty host and path and matches nothing. Repeated rows
     and ids are judged each. An empty table gives an empty result; further columns are ignored.
-    URLs that occur often are judged once.
+    URLs that occur often are judged once. Rules may share a name.
     """
-    rules = list({rule.name: rule for rule in rules}.values())
+    rules = list(dict.fromkeys(rules))
     spark = pages.sparkSession
-    urls = (pages.select("url").distinct().withColumns(url_parts(F.col("url")))
-            .withColumn("place", F.concat("host", "path")).withColumn("tokens", _tokens(F.lower("place"))))
-    wanted = F.array(*(F.lit(t) for t in sorted({t for rule in rules for t in rule.tokens})))
+    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
+    urls = (pages.groupBy("url").agg(F.count("*").alias("n")).withColumns(url_parts(F.col("url")))
+            .withColumn("place", F.concat("host", "path")).withColumn("tokens", F.array_append(_tokens(F.lower("place")), F.lit(ANY))))
+    wanted = F.array(F.lit(ANY), *(F.lit(t) for t in sorted({t for rule in rules for t in rule.tokens})))
     # One count for each token in the rules.
     seen = {r.token: r["count"] for r in urls.select(F.explode(F.array_intersect("tokens", wanted)).alias("token"))
             .groupBy("token").count().collect()}
     index = spark.createDataFrame(
-        [(min(rule.tokens, key=lambda t: (seen.get(t, 0), t)), rule.site, rule.weight, rule.name, rule.verdict,
+        [(min(rule.tokens, key=lambda t: (seen.get(t, 0), t), default=ANY), rule.site, rule.weight, rule.name, rule.verdict,
           rule.pattern) for rule in rules],
         "token string, site boolean, weight int, name string, rule_verdict string, pattern string")
     best = (urls.select("url", "place", F.explode("tokens").alias("token"))
             .join(F.broadcast(index), "token").filter("place rlike pattern")
             .groupBy("url").agg(F.min_by(F.struct("site", "name", "rule_verdict"),
-                                         F.struct(~F.col("site"), -F.col("weight"), "name")).alias("best")))
-    return (pages.select("page_id", "url").join(best, "url", "left").withColumns(url_parts(F.col("url")))
+                                         F.struct(~F.col("site"), -F.col("weight"), "name", "rule_verdict")).alias("best")))
+    judged = stored(urls.select("url", "n").join(best, "url", "left"), "urls")
+    return (join_groups(pages, judged, "url").withColumns(url_parts(F.col("url")))
             .select("page_id", "host", "path", F.when(F.col("best.site"), F.col("best.name")).alias("rule"),
                     F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict"),
                     F.col("best.name").alias("matched")))

@@ -201,3 +201,22 @@ def test_url_rules(spark):
     got = Counter(tuple(r)[:5] for r in url_filters.judge_urls(pages).collect())
     assert got == Counter((i, *urls[u]) for i, u, _ in rows)
     assert url_filters.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_url_rules_match_trying_every_rule(spark):
+    rng = np.random.default_rng(5)
+    # Made-up rules: two need no token, and two share a name.
+    rules = [*url_filters.SITES, *url_filters.TOPICS, url_filters.Rule("digits", "block", r"\d{4}", (), 1),
+             url_filters.Rule("deep", "allow", r"/b/.*/", ("b",), 3), url_filters.Rule("deep", "block", r"--", (), 2)]
+    parts = ["example", ".net", ".org", "/fr/", "/de/", "en/", "b", "/", "-", "--", "12", "34", "ads.", ".com", "Pills-", "?", "#"]
+    urls = ["http://" + "".join(rng.choice(parts, rng.integers(1, 9))) for _ in range(600)]
+    urls += urls[:1] * 300
+    got = {r.page_id: r for r in url_filters.judge_urls(
+        spark.createDataFrame([*enumerate(urls)], "page_id long, url string"), rules).collect()}
+    assert len(got) == len(urls)
+    for i, url in enumerate(urls):
+        place = got[i].host + got[i].path
+        assert place.lower() == re.split(r"[?#]", url[7:])[0].lower()
+        fits = [r for r in rules if re.search(r.pattern, place)]
+        best = min(fits, key=lambda r: (not r.site, -r.weight, r.name), default=None)
+        assert (got[i].matched, got[i].verdict) == ((best.name, best.verdict) if best else (None, "allow"))
