@@ -179,6 +179,22 @@ def test_chats_keep_the_longest_snapshot(spark):
     assert chat.render_conversations(turns.limit(0)).count() == 0
 
 
+def test_chats_match_comparing_all_conversations(spark):
+    rng = np.random.default_rng(8)
+    # Made-up chat turns from few words, so that many conversations begin alike.
+    logs = {c: [(("user", "assistant")[t % 2], str(rng.choice(["hi", "ok", ""], p=[0.6, 0.3, 0.1]))) for t in range(rng.integers(1, 7))]
+            for c in range(200)}
+    rows = [(c, t, *turn) for c, turns in logs.items() for t, turn in enumerate(turns)]
+    got = chat.render_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5))
+    kept = {}
+    for c, turns in logs.items():
+        if not any(len(other) > len(turns) and other[:len(turns)] == turns for other in logs.values()):
+            kept.setdefault(tuple(turns), []).append(c)
+    assert sorted(map(tuple, got.collect())) == sorted(
+        (same[0], len(turns), len(same), "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns))
+        for turns, same in kept.items())
+
+
 def test_toxicity_on_held_out_and_misspelt_texts(spark):
     docs, labels = (spark.read.parquet(data("sf0.1") + f"/{t}.parquet") for t in ("documents", "labels"))
     model = toxicity.fit(docs, labels.filter("doc_id % 3 != 0"))
