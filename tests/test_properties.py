@@ -1,12 +1,13 @@
 """Properties on random small inputs, against brute-force Python versions of each rule."""
 
 from datetime import datetime, timedelta, timezone
+from unittest.mock import patch
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lakesteward.operators import governance as gov
-from lakesteward.operators import revisions
+from lakesteward.operators import numbering, revisions
 from lakesteward.operators.numbering import skew_safe_row_number
 from lakesteward.schemas import OBJECT_LISTING
 
@@ -58,8 +59,8 @@ def test_latest_values_match_brute_force(spark, picks):
 
 
 @SETTINGS
-@given(st.lists(revision, max_size=30), st.sampled_from([1_000_000, 86_400_000_000]))
-def test_balanced_numbering_matches_brute_force(spark, picks, width):
+@given(st.lists(revision, max_size=30), st.sampled_from([1, 3, 100]))
+def test_balanced_numbering_matches_brute_force(spark, picks, rows_per_slice):
     df, rows = env_frame(spark, picks)
     want = set()
     groups = {}
@@ -68,9 +69,9 @@ def test_balanced_numbering_matches_brute_force(spark, picks, width):
     for members in groups.values():
         for n, r in enumerate(sorted(members, key=lambda r: (r[3], r[4]), reverse=True), 1):
             want.add((r[4], n))
-    got = {(r.load_seq, r.rn) for r in skew_safe_row_number(
-        df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)], width=width)
-        .collect()}
+    with patch.object(numbering, "SLICE", rows_per_slice):
+        got = {(r.load_seq, r.rn) for r in skew_safe_row_number(
+            df, ["Hash", "Year"], [("processed_at", True), ("load_seq", True)]).collect()}
     assert got == want
 
 
