@@ -174,4 +174,5 @@ def compare_versions(versions: DataFrame, one: str, others: Sequence[str]) -> Da
         total, apart = F.col("_size_0") + F.col(f"_size_{i + 1}"), F.coalesce(f"_found_{i}", F.lit(0))
         return F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart))
     return (sizes.join(prints, "_row", "left").join(found, "_row", "left")
-            .select("_rest.*", *(F.coalesce(n, F.lit(EMPTY)).alias(n) for n in names), *(likeness(i).alias(f"{name}_likeness") for i, name in enumerate(others))))
+            .select("_rest.*", *(F.coalesce(n, F.lit(EMPTY)).alias(n) for n in names),
+                    *(likeness(i).alias(f"{name}_likeness") for i, name in enumerate(others))))
