@@ -326,3 +326,15 @@ def test_new_tables_are_discovered_as_unknown(spark, scratch):
         tables.replace_table(spark.range(3), f"{scratch}/{name}.parquet")
     got = governance.discover_tables(spark, scratch, {"env_metrics": "text"}).collect()
     assert sorted(map(tuple, got)) == [("draft", 3, 1, "UNKNOWN", ""), ("env_metrics", 3, 1, "PUBLIC", "text")]
+
+
+def test_file_contents_are_passed_on_in_small_batches(scratch):
+    import pyarrow as pa
+    from lakesteward.sources import objects
+    for i in range(12):
+        with open(os.path.join(scratch, f"{i}.pdf"), "wb") as file:
+            file.write(bytes([i]) * 2_000_000)
+    listing = pa.RecordBatch.from_pydict({"name": [f"{i}.pdf" for i in range(12)], "time_created": [None] * 12})
+    batches = list(objects._reader(scratch)(iter([listing])))
+    assert [name for batch in batches for name in batch.column("name").to_pylist()] == [f"{i}.pdf" for i in range(12)]
+    assert max(batch.nbytes for batch in batches) < 8_000_000
