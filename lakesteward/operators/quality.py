@@ -161,14 +161,24 @@ def freshness_by_table(tables: Mapping[str, DataFrame], as_of: datetime,
     return union_all(parts)
 
 
+def _row_id(values: Sequence[Column]) -> tuple[Column, Column]:
+    """128 bits, as ``_row_a`` and ``_row_b``, that stand for all values of a row.
+
+    Equal rows have equal bits; two different rows share them with a chance of about 1 in 10^38. Whether a value is
+    null is hashed beside it, since the hash passes over nulls. Rows are so compared by 16 bytes, however wide they are.
+    """
+    parts = [part for value in values for part in (value.isNull(), value)]
+    return F.xxhash64(*parts).alias("_row_a"), F.xxhash64(F.lit("b"), *parts).alias("_row_b")
+
+
 def diff_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: rows_added and rows_removed from ``before`` to ``after``, as multisets of whole
-    rows (nulls equal to nulls). Both sides are tagged +1 and -1 and grouped by every column in
-    one shuffle; copies combine map-side."""
+    rows (nulls equal to nulls). Both sides are tagged +1 and -1 and grouped by the hashes of the
+    rows in one shuffle; copies combine map-side."""
     cols = before.columns
     tagged = before.select(*cols, F.lit(-1).alias("_d")) \
         .unionByName(after.select(*cols, F.lit(1).alias("_d")))
-    net = tagged.groupBy(*cols).agg(F.sum("_d").alias("_net"))
+    net = tagged.select(*_row_id([F.col(c) for c in cols]), "_d").groupBy("_row_a", "_row_b").agg(F.sum("_d").alias("_net"))
     return net.agg(
         F.coalesce(F.sum(F.when(F.col("_net") > 0, F.col("_net"))), F.lit(0)).cast("long")
         .alias("rows_added"),
@@ -176,16 +186,6 @@ def diff_counts(before: DataFrame, after: DataFrame) -> DataFrame:
         .alias("rows_removed"))
 
 
-def _row_id(values: Sequence[Column]) -> tuple[Column, Column]:
-    """128 bits, as ``_row_a`` and ``_row_b``, that stand for all values of a row.
-
-    Equal rows have equal bits; two different rows share them with a chance of about 1 in 10^38. Whether a value is
-    null is hashed beside it, since the hash passes over nulls. Rows are so compared by 16 bytes, however wide they are.
-    """
-    parts = [part for value in values for part in (value.isNull(), value)]
-    return F.xxhash64(*parts).alias("_row_a"), F.xxhash64(F.lit("b"), *parts).alias("_row_b")
-
-
 def rows_without_match(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that no row of ``others`` equals in all of their columns, nulls equal to nulls.
 

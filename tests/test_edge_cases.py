@@ -319,6 +319,11 @@ def test_revision_magnitude_flags_order_of_magnitude_jumps(spark):
                    "h5": (-12.0, True)}
 
 
+def shuffled_by(df):
+    """What the rows of a query are dealt out by, from its plan."""
+    return re.findall(r"hashpartitioning\((.*?), \d+\)", df._jdf.queryExecution().executedPlan().toString())
+
+
 def test_diff_counts_whole_rows_as_multisets(spark):
     before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
     after = spark.createDataFrame([(1, "a"), (2, None), (3, "C"), (4, "d")], "k int, v string")
@@ -328,9 +333,14 @@ def test_diff_counts_whole_rows_as_multisets(spark):
     assert (same.rows_added, same.rows_removed) == (0, 0)
 
 
-def shuffled_by(df):
-    """What the rows of a query are dealt out by, from its plan."""
-    return re.findall(r"hashpartitioning\((.*?), \d+\)", df._jdf.queryExecution().executedPlan().toString())
+def test_diff_tells_nulls_apart_and_shuffles_only_hashes(spark):
+    kinds = "a int, b int, v string"
+    before = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (None, None, None)], kinds)
+    after = spark.createDataFrame([(None, 1, "x"), (1, None, "x"), (None, None, None)], kinds)
+    diff = quality.diff_counts(before, after)
+    assert tuple(diff.first()) == (1, 1)
+    plan = shuffled_by(diff)
+    assert plan and all("_row_a" in by and "v#" not in by for by in plan)
 
 
 def test_rows_without_match_compare_whole_rows_by_their_hashes(spark):
