@@ -274,11 +274,10 @@ def test_governance_deletes_only_when_asked_and_reports_the_lake_before(spark, s
 def test_summary_logs_failed_when_a_step_fails(spark, scratch):
     folder, out = os.path.join(scratch, "wh"), os.path.join(scratch, "out")
     _warehouse(spark, folder, [2023])
-    with pytest.raises(Exception):
-        maintenance.maintenance_summary(spark, folder, AS_OF, out,
-                                        names=("fiscal_years", "missing_table"))
-    row = tables.read_table(spark, f"{out}/maintenance_log").first()
-    assert (row.status, row.tables_checked) == ("failed", 2)
+    returned = maintenance.maintenance_summary(spark, folder, AS_OF, out,
+                                               names=("fiscal_years", "missing_table")).collect()
+    logged = tables.read_table(spark, f"{out}/maintenance_log").collect()
+    assert logged == returned and [(r.status, r.tables_checked) for r in logged] == [("failed", 2)]
 
 
 def test_validation_writes_clean_and_unchanged_quarantined_rows(spark, scratch):
